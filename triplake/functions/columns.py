@@ -75,3 +75,38 @@ def null_safe_sum(*cols: str | Column) -> Column:
     for c in cols:
         total = total + F.coalesce(col(c), F.lit(0.0))
     return total
+
+
+def base_licence(c: str | Column) -> Column:
+    """A for-hire base licence without surrounding blanks, upper-cased."""
+    return F.upper(strip_ws(c))
+
+
+# Decimal type money is summed in: exact for amounts stated to a millionth
+# of a dollar, and small enough (18 digits) for Spark's fast long-backed decimals.
+MONEY_DECIMAL = "decimal(18,6)"
+
+
+def _non_finite(c: Column) -> Column:
+    return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+
+
+def money_sum(c: str | Column, places: int = 2) -> Column:
+    """Aggregate: sum of a money column rounded to ``places``, half away from zero.
+
+    Finite amounts are summed as decimals, so the result does not depend on the
+    order rows are added in and a true tie such as 2.995 rounds up. When a NaN
+    or infinity is present the double sum is returned, so it shows in the
+    result instead of vanishing. An all-NULL column sums to NULL.
+    """
+    c = col(c)
+    exact = F.round(F.sum(c.try_cast(MONEY_DECIMAL)), places).cast("double")
+    return F.when(F.max(_non_finite(c)), F.round(F.sum(c), places)).otherwise(exact)
+
+
+def money_avg(c: str | Column, places: int = 2) -> Column:
+    """Aggregate: mean of a money column rounded to ``places``, computed like
+    ``money_sum``."""
+    c = col(c)
+    exact = F.round(F.avg(c.try_cast(MONEY_DECIMAL)), places).cast("double")
+    return F.when(F.max(_non_finite(c)), F.round(F.avg(c), places)).otherwise(exact)

@@ -93,7 +93,31 @@ def unmatched_side(raw: DataFrame, zones: Dimension, key: str, flag: str) -> Dat
     return joined.withColumn(flag, F.col(f"_{flag}_hit").isNull()).drop(f"_{flag}_id", f"_{flag}_hit")
 
 
+# The trusted rows as reference SQL for DuckDB over the raw source tables:
+# integer codes truncate toward zero and bad values become NULL.
+TRUSTED_ROWS_SQL = """
+SELECT
+  TRY_CAST(trunc(y.VendorID) AS INTEGER) AS vendorid,
+  y.tpep_pickup_datetime AS pickup_datetime,
+  y.tpep_dropoff_datetime AS dropoff_datetime,
+  TRY_CAST(trunc(y.passenger_count) AS INTEGER) AS passenger_count,
+  y.trip_distance,
+  TRY_CAST(trunc(y.RatecodeID) AS INTEGER) AS rate_code_id,
+  y.store_and_fwd_flag,
+  pz.borough AS pickup_neighborhood, pz.zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
+  dz.borough AS dropoff_neighborhood, dz.zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone,
+  TRY_CAST(trunc(y.payment_type) AS INTEGER) AS payment_type,
+  y.fare_amount, y.extra, y.mta_tax, y.tip_amount, y.tolls_amount, y.improvement_surcharge,
+  y.total_amount, y.congestion_surcharge, y.Airport_fee AS airport_fee,
+  regexp_extract(y.source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) AS partition_dt
+FROM yellow_trips y
+JOIN taxi_zones pz ON pz.locationid = y.PULocationID
+JOIN taxi_zones dz ON dz.locationid = y.DOLocationID
+"""
+
+
 __all__ = [
+    "TRUSTED_ROWS_SQL",
     "TRUSTED_NAMES",
     "conform_column",
     "join_zone",

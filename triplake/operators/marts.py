@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import hour_label
+from ..functions.columns import hour_label, money_avg, money_sum
+from .conform import TRUSTED_ROWS_SQL
 from .filters import FULL, charged_trips, positive_duration, scope_month
 
 # Charges summed by the cost mart, in output order; airport_fee is not summed.
@@ -30,10 +31,11 @@ COST_SUM_COLUMNS = [
 
 def summarized_trip_cost(trusted: DataFrame, month: str = FULL) -> DataFrame:
     """Per period, over charged trips: each charge summed and the mean total,
-    rounded to 2 places after aggregating."""
+    rounded to 2 places after aggregating (exact decimal sums, see
+    ``money_sum``)."""
     kept = scope_month(charged_trips(trusted), month)
-    aggs = [F.round(F.sum(c), 2).alias(f"sum_{c}") for c in COST_SUM_COLUMNS]
-    aggs.append(F.round(F.avg("total_amount"), 2).alias("avg_total_amount"))
+    aggs = [money_sum(c).alias(f"sum_{c}") for c in COST_SUM_COLUMNS]
+    aggs.append(money_avg("total_amount").alias("avg_total_amount"))
     return kept.groupBy("partition_dt").agg(*aggs).select(*[f"sum_{c}" for c in COST_SUM_COLUMNS], "avg_total_amount", "partition_dt")
 
 
@@ -81,40 +83,19 @@ def select_marts(tables: str | None) -> list[str]:
     return [name for name in MARTS if name in items]
 
 
-# Reference SQL for the marts, for DuckDB over the raw source tables. The
-# trusted rows are rebuilt inline; hours use strftime on the stored clock time.
-TRUSTED_ROWS_SQL = """
-SELECT
-  TRY_CAST(trunc(y.VendorID) AS INTEGER) AS vendorid,
-  y.tpep_pickup_datetime AS pickup_datetime,
-  y.tpep_dropoff_datetime AS dropoff_datetime,
-  TRY_CAST(trunc(y.passenger_count) AS INTEGER) AS passenger_count,
-  y.trip_distance,
-  TRY_CAST(trunc(y.RatecodeID) AS INTEGER) AS rate_code_id,
-  y.store_and_fwd_flag,
-  pz.borough AS pickup_neighborhood, pz.zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
-  dz.borough AS dropoff_neighborhood, dz.zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone,
-  TRY_CAST(trunc(y.payment_type) AS INTEGER) AS payment_type,
-  y.fare_amount, y.extra, y.mta_tax, y.tip_amount, y.tolls_amount, y.improvement_surcharge,
-  y.total_amount, y.congestion_surcharge, y.Airport_fee AS airport_fee,
-  regexp_extract(y.source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) AS partition_dt
-FROM yellow_trips y
-JOIN taxi_zones pz ON pz.locationid = y.PULocationID
-JOIN taxi_zones dz ON dz.locationid = y.DOLocationID
-"""
-
+# Reference SQL for the marts, for DuckDB over the raw source tables.
 SUMMARIZED_TRIP_COST_SQL = f"""
 WITH t AS ({TRUSTED_ROWS_SQL})
 SELECT
-  round(sum(fare_amount), 2) AS sum_fare_amount,
-  round(sum(extra), 2) AS sum_extra,
-  round(sum(mta_tax), 2) AS sum_mta_tax,
-  round(sum(tip_amount), 2) AS sum_tip_amount,
-  round(sum(tolls_amount), 2) AS sum_tolls_amount,
-  round(sum(improvement_surcharge), 2) AS sum_improvement_surcharge,
-  round(sum(congestion_surcharge), 2) AS sum_congestion_surcharge,
-  round(sum(total_amount), 2) AS sum_total_amount,
-  round(avg(total_amount), 2) AS avg_total_amount,
+  CAST(round(sum(CAST(fare_amount AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_fare_amount,
+  CAST(round(sum(CAST(extra AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_extra,
+  CAST(round(sum(CAST(mta_tax AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_mta_tax,
+  CAST(round(sum(CAST(tip_amount AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_tip_amount,
+  CAST(round(sum(CAST(tolls_amount AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_tolls_amount,
+  CAST(round(sum(CAST(improvement_surcharge AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_improvement_surcharge,
+  CAST(round(sum(CAST(congestion_surcharge AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_congestion_surcharge,
+  CAST(round(sum(CAST(total_amount AS DECIMAL(18, 6))), 2) AS DOUBLE) AS sum_total_amount,
+  CAST(round(avg(CAST(total_amount AS DECIMAL(18, 6))), 2) AS DOUBLE) AS avg_total_amount,
   partition_dt
 FROM t WHERE total_amount > 0
 GROUP BY partition_dt
