@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as an
+from ..operators import estimates as es
 from ..operators import reports as rp
 from .context import Sources
 
@@ -140,3 +141,33 @@ def run_fhv_affiliation_mismatch(spark: SparkSession, source_dir: str) -> DataFr
 def run_family_zone_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return an.family_zone_comparison(s.family("yellow"), s.family("green"), s.family("fhv"))
+
+
+# Sketches, samples and models.
+
+def run_approx_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.approx_duration_percentiles(_trusted(spark, source_dir))
+
+
+def run_approx_distinct_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.approx_distinct_zone_pairs(Sources(spark, source_dir).family("yellow"))
+
+
+def run_heavy_hitter_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.heavy_hitter_zones(Sources(spark, source_dir).family("yellow"))
+
+
+def run_approx_median_fare_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.approx_median_fare_by_zone(_trusted(spark, source_dir))
+
+
+def run_sampled_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.sampled_monthly_revenue(_trusted(spark, source_dir))
+
+
+def run_fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.fare_model(_trusted(spark, source_dir))
+
+
+def run_fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return es.fare_outliers(_trusted(spark, source_dir))
