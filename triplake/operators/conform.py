@@ -115,8 +115,16 @@ JOIN taxi_zones pz ON pz.locationid = y.PULocationID
 JOIN taxi_zones dz ON dz.locationid = y.DOLocationID
 """
 
+# The same conformance over green trips: lpep times, no airport fee.
+GREEN_TRUSTED_ROWS_SQL = (
+    TRUSTED_ROWS_SQL.replace("yellow_trips y", "green_trips y")
+    .replace("y.tpep_", "y.lpep_")
+    .replace("y.Airport_fee AS airport_fee", "CAST(NULL AS DOUBLE) AS airport_fee")
+)
+
 
 __all__ = [
+    "GREEN_TRUSTED_ROWS_SQL",
     "TRUSTED_ROWS_SQL",
     "TRUSTED_NAMES",
     "conform_column",
