@@ -110,3 +110,31 @@ def money_avg(c: str | Column, places: int = 2) -> Column:
     c = col(c)
     exact = F.round(F.avg(c.try_cast(MONEY_DECIMAL)), places).cast("double")
     return F.when(F.max(_non_finite(c)), F.round(F.avg(c), places)).otherwise(exact)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def clock_as_utc_instant(ts: str | Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` clock reading as the instant with that UTC clock.
+
+    Event-time operators (watermarks, windows) need instants; reading the
+    clock as UTC keeps them independent of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col(ts))
+    return F.timestamp_micros(micros)
+
+
+def utc_instant_as_clock(ts: str | Column) -> Column:
+    """The inverse of ``clock_as_utc_instant``."""
+    micros = F.unix_micros(col(ts))
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the clock hour of a ``TIMESTAMP_NTZ``, with no zone shift.
+
+    (``date_trunc`` would return a zone-dependent ``TIMESTAMP``.)
+    """
+    c = col(ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
