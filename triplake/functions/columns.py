@@ -18,10 +18,20 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def period_from_file(file_col: str | Column = "source_file") -> Column:
+# ``YYYY-MM`` of a monthly file name ending ``YYYY-MM.parquet``, else NULL.
+# Read by position and checked character by character rather than with a
+# regular expression: it runs once per trip row.
+PERIOD_FROM_FILE_SQL = (
+    "CASE WHEN endswith({col}, '.parquet') AND length({col}) >= 15"
+    " AND substring({col}, -11, 1) = '-'"
+    " AND translate(substring({col}, -15, 7), '0123456789', '') = '-'"
+    " THEN substring({col}, -15, 7) END"
+)
+
+
+def period_from_file(file_col: str = "source_file") -> Column:
     """``YYYY-MM`` taken from a monthly file name; NULL when the name has none."""
-    found = F.regexp_extract(col(file_col), PERIOD_IN_FILE_NAME, 1)
-    return F.when(found != "", found)
+    return F.expr(PERIOD_FROM_FILE_SQL.format(col=f"`{file_col}`"))
 
 
 def to_int(c: str | Column) -> Column:
@@ -82,34 +92,54 @@ def base_licence(c: str | Column) -> Column:
     return F.upper(strip_ws(c))
 
 
-# Decimal type money is summed in: exact for amounts stated to a millionth
-# of a dollar, and small enough (18 digits) for Spark's fast long-backed decimals.
-MONEY_DECIMAL = "decimal(18,6)"
+# Money is summed exactly as whole millionths of a dollar in a long: exact
+# for any amount stated to six decimals, and as cheap per row as a double sum.
+MONEY_UNITS_PER_DOLLAR = 1_000_000
 
 
-def _non_finite(c: Column) -> Column:
-    return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+def _sql_of(c: str | Column) -> str:
+    """SQL text of a column reference given by name."""
+    if isinstance(c, str):
+        return f"`{c}`"
+    raise TypeError("money aggregates take a column name or SQL text via money_sum_sql")
 
 
-def money_sum(c: str | Column, places: int = 2) -> Column:
-    """Aggregate: sum of a money column rounded to ``places``, half away from zero.
+def money_sum_sql(expr: str, places: int = 2) -> str:
+    """SQL aggregate: sum of money expression ``expr`` rounded to ``places``,
+    half away from zero.
 
-    Finite amounts are summed as decimals, so the result does not depend on the
-    order rows are added in and a true tie such as 2.995 rounds up. When a NaN
-    or infinity is present the double sum is returned, so it shows in the
-    result instead of vanishing. An all-NULL column sums to NULL.
+    Amounts are added as exact whole millionths of a dollar in a long, so the
+    result does not depend on the order rows are added in and a true tie such
+    as 2.995 rounds up. When some non-NULL amount has no exact unit count (NaN,
+    an infinity, a huge value) the double sum is returned, so it shows in the
+    result. An all-NULL column sums to NULL.
     """
-    c = col(c)
-    exact = F.round(F.sum(c.try_cast(MONEY_DECIMAL)), places).cast("double")
-    return F.when(F.max(_non_finite(c)), F.round(F.sum(c), places)).otherwise(exact)
+    units = f"TRY_CAST(rint(({expr}) * {MONEY_UNITS_PER_DOLLAR}D) AS BIGINT)"
+    per_place = MONEY_UNITS_PER_DOLLAR // 10**places
+    return (
+        f"CASE WHEN max(({expr}) IS NOT NULL AND {units} IS NULL) THEN round(sum({expr}), {places}) "
+        f"ELSE round(sum({units}) / {per_place}D, 0) / {10**places}D END"
+    )
 
 
-def money_avg(c: str | Column, places: int = 2) -> Column:
-    """Aggregate: mean of a money column rounded to ``places``, computed like
-    ``money_sum``."""
-    c = col(c)
-    exact = F.round(F.avg(c.try_cast(MONEY_DECIMAL)), places).cast("double")
-    return F.when(F.max(_non_finite(c)), F.round(F.avg(c), places)).otherwise(exact)
+def money_avg_sql(expr: str, places: int = 2) -> str:
+    """SQL aggregate: mean of money expression ``expr`` rounded to ``places``,
+    half away from zero, from the exact unit sum divided once per group."""
+    units = f"TRY_CAST(rint(({expr}) * {MONEY_UNITS_PER_DOLLAR}D) AS BIGINT)"
+    return (
+        f"CASE WHEN max(({expr}) IS NOT NULL AND {units} IS NULL) THEN round(avg({expr}), {places}) "
+        f"ELSE CAST(round(CAST(sum({units}) AS DECIMAL(38, 0)) / count({units}) / {MONEY_UNITS_PER_DOLLAR}, {places}) AS DOUBLE) END"
+    )
+
+
+def money_sum(c: str, places: int = 2) -> Column:
+    """Aggregate Column: see ``money_sum_sql``; ``c`` is a column name."""
+    return F.expr(money_sum_sql(_sql_of(c), places))
+
+
+def money_avg(c: str, places: int = 2) -> Column:
+    """Aggregate Column: see ``money_avg_sql``; ``c`` is a column name."""
+    return F.expr(money_avg_sql(_sql_of(c), places))
 
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import base_licence, iso_weekday, minutes_between, money_avg, money_sum, period_from_file, to_int
+from ..functions.columns import base_licence, iso_weekday, minutes_between, money_avg, money_sum, money_sum_sql, period_from_file, to_int
 from .conform import TRUSTED_ROWS_SQL
 from .filters import charged_trips, positive_duration
 from .quantiles import exact_quantiles
@@ -25,8 +25,7 @@ def _n() -> F.Column:
 
 def _charged_revenue() -> F.Column:
     """Sum of positive totals rounded to cents; 0 when there are none."""
-    total = F.col("total_amount")
-    return F.coalesce(money_sum(F.when(total > 0, total)), F.lit(0.0))
+    return F.expr(f"coalesce({money_sum_sql('CASE WHEN total_amount > 0 THEN total_amount END')}, 0D)")
 
 
 def airport_trip_summary(trusted: DataFrame) -> DataFrame:

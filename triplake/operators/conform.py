@@ -13,25 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import period_from_file, to_int
-from ..schemas import TRUSTED_COLUMNS, TRUSTED_NAMES, YELLOW, ZONE_ATTRIBUTES, FamilyMapping
+from ..functions.columns import PERIOD_FROM_FILE_SQL, period_from_file, to_int
+from ..schemas import TRUSTED_COLUMNS, TRUSTED_NAMES, YELLOW, ZONE_ATTRIBUTES, ZONE_COLUMNS, FamilyMapping
 from .joins import Dimension
 
 _INT_COLUMNS = {name for name, dtype in TRUSTED_COLUMNS if dtype == "int"}
 
 
-def conform_column(df: DataFrame, trusted: str, raw: str | None, dtype: str) -> Column:
-    """One trusted column from its raw source, typed without failing on bad values."""
+def conform_sql(trusted: str, raw: str | None, dtype: str, source: str = "") -> str:
+    """SQL for one trusted column from its raw source, typed without failing on
+    bad values: integer codes truncate toward zero and NaN, infinities or
+    out-of-range values become NULL."""
     if raw is None:
-        return F.lit(None).cast(dtype).alias(trusted)
-    source = F.col(raw)
-    if trusted in _INT_COLUMNS:
-        typed = to_int(source)
-    elif dtype == "timestamp_ntz":
-        typed = source.cast("timestamp_ntz")
-    else:
-        typed = source.try_cast(dtype)
-    return typed.alias(trusted)
+        return f"CAST(NULL AS {dtype}) AS `{trusted}`"
+    ref = f"{source}`{raw}`"
+    if dtype == "timestamp_ntz":
+        return f"CAST({ref} AS timestamp_ntz) AS `{trusted}`"
+    return f"TRY_CAST({ref} AS {dtype}) AS `{trusted}`"
+
+
+def conform_column(df: DataFrame, trusted: str, raw: str | None, dtype: str) -> Column:
+    """One trusted column from its raw source, as a Column."""
+    return F.expr(conform_sql(trusted, raw, dtype))
 
 
 def stamp_period(df: DataFrame, month: str | None = None, file_col: str = "source_file") -> DataFrame:
@@ -40,44 +43,51 @@ def stamp_period(df: DataFrame, month: str | None = None, file_col: str = "sourc
     return df.withColumn("partition_dt", period)
 
 
-def zone_side(zones: Dimension, role: str) -> DataFrame:
-    """The zone lookup projected for one join role (``pickup`` or ``dropoff``)."""
-    cols = [F.col("locationid").alias(f"_{role}_locationid")]
-    cols += [F.col(src).alias(f"{role}_{name}") for name, src in ZONE_ATTRIBUTES]
-    return zones.for_join(zones.df.select(*cols))
-
-
 def join_zone(trips: DataFrame, zones: Dimension, key: str, role: str) -> DataFrame:
     """Inner equi-join of a trip location id with the zone lookup.
 
     Adds ``{role}_neighborhood`` (the borough), ``{role}_zone`` and
     ``{role}_service_zone``. The key is read as an int, as the lookup stores it.
     """
-    side = zone_side(zones, role)
-    joined = trips.join(side, to_int(F.col(key)) == F.col(f"_{role}_locationid"), "inner")
-    return joined.drop(f"_{role}_locationid")
+    side = zones.for_join(zones.df.select(*ZONE_COLUMNS)).alias(f"_{role}")
+    joined = trips.alias("_t").join(side, F.expr(f"TRY_CAST(_t.`{key}` AS int) = _{role}.locationid"), "inner")
+    renamed = [f"_{role}.`{src}` AS `{role}_{name}`" for name, src in ZONE_ATTRIBUTES]
+    return joined.selectExpr("_t.*", *renamed)
 
 
 def trusted_trips(raw: DataFrame, zones: Dimension, mapping: FamilyMapping = YELLOW, month: str | None = None) -> DataFrame:
     """Typed, zone-enriched trips in trusted column order.
 
-    ``raw`` holds one family's raw rows with ``source_file`` (or ``partition_dt``
-    already set when ``month`` is given). Both zone joins broadcast the lookup
-    when its measured size allows; the plan then reads each raw row once and
-    needs no shuffle.
+    ``raw`` holds one family's raw rows with ``source_file`` (or
+    ``partition_dt`` already set and ``month`` not given). Both roles join the
+    same projection of the zone lookup, so when Spark broadcasts it the
+    exchange is built once and reused; the plan reads each raw row once and
+    shuffles nothing. The conformance is one projection of SQL expressions.
     """
-    trips = raw if "partition_dt" in raw.columns and month is None else stamp_period(raw, month)
-    trips = join_zone(trips, zones, mapping.pickup_location, "pickup")
-    trips = join_zone(trips, zones, mapping.dropoff_location, "dropoff")
-    out = []
+    side = zones.for_join(zones.df.select(*ZONE_COLUMNS))
+    pu, do = side.alias("_pu"), side.alias("_do")
+    r = raw.alias("_r")
+    joined = r.join(pu, F.expr(f"TRY_CAST(_r.`{mapping.pickup_location}` AS int) = _pu.locationid"), "inner").join(
+        do, F.expr(f"TRY_CAST(_r.`{mapping.dropoff_location}` AS int) = _do.locationid"), "inner"
+    )
+    if month is not None:
+        period = f"'{month}' AS partition_dt"
+    elif "partition_dt" in raw.columns:
+        period = "_r.partition_dt AS partition_dt"
+    else:
+        period = f"{PERIOD_FROM_FILE_SQL.format(col='_r.source_file')} AS partition_dt"
+    exprs = []
     for name, dtype in TRUSTED_COLUMNS:
-        if name.startswith(("pickup_", "dropoff_")) and name not in mapping.columns:
-            out.append(F.col(name))
-        elif name == "partition_dt":
-            out.append(F.col("partition_dt"))
+        if name == "partition_dt":
+            exprs.append(period)
+        elif name in mapping.columns:
+            exprs.append(conform_sql(name, mapping.columns[name], dtype, "_r."))
         else:
-            out.append(conform_column(trips, name, mapping.columns[name], dtype))
-    return trips.select(*out)
+            role, _, attr = name.partition("_")
+            src = dict(ZONE_ATTRIBUTES)[attr]
+            alias = "_pu" if role == "pickup" else "_do"
+            exprs.append(f"{alias}.`{src}` AS `{name}`")
+    return joined.selectExpr(*exprs)
 
 
 def unmatched_side(raw: DataFrame, zones: Dimension, key: str, flag: str) -> DataFrame:
@@ -132,5 +142,4 @@ __all__ = [
     "stamp_period",
     "trusted_trips",
     "unmatched_side",
-    "zone_side",
 ]

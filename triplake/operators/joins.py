@@ -1,8 +1,12 @@
-"""Dimension joins with a checked broadcast.
-
-A side is broadcast only after its row count has been measured against a
-bound; a larger dimension falls back to a shuffle join, where adaptive query
-execution can still split skewed keys.
+"""Dimension joins.
+
+Dimensions are joined without a broadcast hint. Spark's planner broadcasts a
+side whose estimated size (from file statistics) is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join,
+which adaptive execution can still turn into a broadcast, or split when a
+key is skewed, once real sizes are known. The size check therefore always
+happens, costs no extra job, and a dimension that grows past the threshold
+is never shipped whole to every task.
 """
 
 from __future__ import annotations
@@ -10,31 +14,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped whole to every task. The zone
-# lookup has a few hundred rows; a million narrow rows stays far below the
-# executors' broadcast memory.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A small table to join facts against, with its measured size."""
+    """A lookup table joined to facts in one or more roles."""
 
     df: DataFrame
-    n_rows: int
-
-    @classmethod
-    def measure(cls, df: DataFrame) -> "Dimension":
-        return cls(df, df.count())
-
-    @property
-    def broadcastable(self) -> bool:
-        return self.n_rows <= MAX_BROADCAST_ROWS
 
     def for_join(self, df: DataFrame | None = None) -> DataFrame:
-        """``df`` (a projection of this dimension) hinted for broadcast when the
-        measured size allows it."""
-        side = self.df if df is None else df
-        return F.broadcast(side) if self.broadcastable else side
+        """``df`` (a projection of this dimension, default the whole table)
+        as the build side of a join."""
+        return self.df if df is None else df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import money_sum, null_safe_sum, period_from_file, strip_ws, to_int
+from ..functions.columns import money_sum_sql, period_from_file, strip_ws, to_int
 from ..schemas import FAMILY_PICKUP_TIME, YELLOW_RAW_COLUMNS
 from .joins import Dimension
 
@@ -123,15 +123,14 @@ def amount_consistency(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per period, rows whose total is NULL or differs from the sum of its
     components by more than ``tolerance``, and the absolute gap of the
     non-NULL ones."""
-    expected = null_safe_sum(*TOTAL_COMPONENTS)
-    gap = F.abs(F.col("total_amount") - expected)
-    flagged = F.col("total_amount").isNull() | (gap > tolerance)
+    expected = " + ".join(f"coalesce(`{c}`, 0D)" for c in TOTAL_COMPONENTS)
+    gap = f"abs(total_amount - ({expected}))"
+    flagged = F.expr(f"total_amount IS NULL OR {gap} > {tolerance}D")
+    flagged_gap = f"CASE WHEN total_amount IS NOT NULL AND {gap} > {tolerance}D THEN {gap} END"
     return raw.groupBy(period_from_file().alias("partition_dt")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(flagged).alias("n_flagged"),
-        F.coalesce(money_sum(F.when(flagged & F.col("total_amount").isNotNull(), gap)), F.lit(0.0)).alias(
-            "flagged_amount"
-        ),
+        F.expr(f"coalesce({money_sum_sql(flagged_gap)}, 0D)").alias("flagged_amount"),
     )
 
 
@@ -142,7 +141,7 @@ def void_trips(raw: DataFrame) -> DataFrame:
     return raw.groupBy(period_from_file().alias("partition_dt")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(total < 0).alias("n_voids"),
-        F.coalesce(money_sum(F.when(total < 0, total)), F.lit(0.0)).alias("void_amount"),
+        F.expr(f"coalesce({money_sum_sql('CASE WHEN total_amount < 0 THEN total_amount END')}, 0D)").alias("void_amount"),
         F.count_if(total == 0).alias("n_zero"),
     )
 

@@ -35,8 +35,8 @@ class Sources:
 
     @cached_property
     def zones(self) -> Dimension:
-        """The zone lookup, measured once so joins can broadcast it safely."""
-        return Dimension.measure(self.table("taxi_zones").select(*ZONE_COLUMNS))
+        """The zone lookup as a dimension."""
+        return Dimension(self.table("taxi_zones").select(*ZONE_COLUMNS))
 
     def trusted(self, family: str = "yellow") -> DataFrame:
         """Trusted rows of every monthly file of a family (yellow or green)."""
