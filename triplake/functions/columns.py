@@ -57,13 +57,26 @@ def iso_weekday(ts: str | Column) -> Column:
     return (F.weekday(col(ts)) + 1).cast("int")
 
 
-def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Fractional minutes from ``start`` to ``end`` (negative when reversed).
+def seconds_between_sql(start: str, end: str) -> str:
+    """SQL: exact seconds from ``start`` to ``end`` (``TIMESTAMP_NTZ`` SQL
+    expressions) as a decimal, negative when reversed.
 
-    ``timestamp_diff`` on ``TIMESTAMP_NTZ`` values counts wall-clock time, so a
-    daylight-saving change in the session zone does not shift the result.
+    Subtracting two ``TIMESTAMP_NTZ`` values gives a day-time interval on the
+    wall clock, whatever the session time zone; clock times that do not exist
+    in that zone (a spring-forward hour) are still measured as written.
     """
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(60_000_000.0)
+    return f"CAST(CAST(({end}) - ({start}) AS INTERVAL SECOND) AS DECIMAL(18, 6))"
+
+
+def _ref(c: str | Column) -> str:
+    if not isinstance(c, str):
+        raise TypeError("pass a column name")
+    return f"CAST(`{c}` AS TIMESTAMP_NTZ)"
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """Fractional minutes from column ``start`` to column ``end``."""
+    return F.expr(f"CAST({seconds_between_sql(_ref(start), _ref(end))} AS DOUBLE) / 60D")
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -145,20 +158,20 @@ def money_avg(c: str, places: int = 2) -> Column:
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
-def clock_as_utc_instant(ts: str | Column) -> Column:
+def clock_as_utc_instant(ts: str) -> Column:
     """A ``TIMESTAMP_NTZ`` clock reading as the instant with that UTC clock.
 
     Event-time operators (watermarks, windows) need instants; reading the
     clock as UTC keeps them independent of the session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col(ts))
-    return F.timestamp_micros(micros)
+    secs = seconds_between_sql(f"TIMESTAMP_NTZ '{_EPOCH_NTZ}'", _ref(ts))
+    return F.expr(f"timestamp_micros(CAST({secs} * 1000000 AS BIGINT))")
 
 
-def utc_instant_as_clock(ts: str | Column) -> Column:
+def utc_instant_as_clock(ts: str) -> Column:
     """The inverse of ``clock_as_utc_instant``."""
-    micros = F.unix_micros(col(ts))
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    secs = f"CAST(unix_micros(`{ts}`) AS DECIMAL(18, 0)) / 1000000"
+    return F.expr(f"TIMESTAMP_NTZ '{_EPOCH_NTZ}' + make_dt_interval(0, 0, 0, {secs})")
 
 
 def hour_start(ts: str | Column) -> Column:

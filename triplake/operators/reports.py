@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import money_sum_sql, period_from_file, strip_ws, to_int
+from ..functions.columns import PERIOD_FROM_FILE_SQL, money_sum_sql, period_from_file, seconds_between_sql, strip_ws, to_int
 from ..schemas import FAMILY_PICKUP_TIME, YELLOW_RAW_COLUMNS
 from .joins import Dimension
 
@@ -88,17 +88,14 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 def late_trips(raw: DataFrame, family: str, pickup: str | None = None) -> DataFrame:
     """Rows whose pickup lies before or after their file's month, per period and
     direction, with the largest lag in whole days."""
-    ts = F.col(pickup or FAMILY_PICKUP_TIME[family])
-    period = period_from_file()
-    start = F.to_timestamp_ntz(F.concat(period, F.lit("-01 00:00:00")))
-    end = start + F.expr("INTERVAL 1 MONTH")
-    direction = F.when(ts < start, "before").when(ts >= end, "after")
-    lag_micros = F.when(ts < start, F.timestamp_diff("MICROSECOND", ts, start)).otherwise(
-        F.timestamp_diff("MICROSECOND", end, ts)
-    )
-    lag_days = F.floor(lag_micros / F.lit(86_400_000_000)).cast("long")
+    ts = f"CAST(`{pickup or FAMILY_PICKUP_TIME[family]}` AS TIMESTAMP_NTZ)"
+    start = f"to_timestamp_ntz(concat({PERIOD_FROM_FILE_SQL.format(col='source_file')}, '-01 00:00:00'))"
+    end = f"({start} + INTERVAL 1 MONTH)"
+    direction = F.expr(f"CASE WHEN {ts} < {start} THEN 'before' WHEN {ts} >= {end} THEN 'after' END")
+    lag_secs = f"CASE WHEN {ts} < {start} THEN {seconds_between_sql(ts, start)} ELSE {seconds_between_sql(end, ts)} END"
+    lag_days = F.expr(f"CAST(floor({lag_secs} / 86400) AS BIGINT)")
     return (
-        raw.select(period.alias("partition_dt"), direction.alias("direction"), lag_days.alias("lag_days"))
+        raw.select(period_from_file().alias("partition_dt"), direction.alias("direction"), lag_days.alias("lag_days"))
         .where(F.col("direction").isNotNull())
         .groupBy("partition_dt", "direction")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.max("lag_days").alias("max_lag_days"))

@@ -111,7 +111,7 @@ def watermarked_hourly_pickups(stream: DataFrame, lateness: str = "2 hours") ->
     drag the watermark forward; they are left out of the windows.
     """
     clock = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
-    ts = clock_as_utc_instant(clock)
+    ts = clock_as_utc_instant("tpep_pickup_datetime")
     period_end = F.add_months(F.to_date(F.concat(period_from_file(), F.lit("-01"))), 1).cast("timestamp_ntz")
     plausible = clock < period_end + F.expr(f"INTERVAL {lateness}")
     return (
