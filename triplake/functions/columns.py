@@ -68,10 +68,15 @@ def seconds_between_sql(start: str, end: str) -> str:
     return f"CAST(CAST(({end}) - ({start}) AS INTERVAL SECOND) AS DECIMAL(18, 6))"
 
 
+def _quoted(name: str) -> str:
+    """SQL reference to a (possibly nested, dot-separated) column name."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def _ref(c: str | Column) -> str:
     if not isinstance(c, str):
         raise TypeError("pass a column name")
-    return f"CAST(`{c}` AS TIMESTAMP_NTZ)"
+    return f"CAST({_quoted(c)} AS TIMESTAMP_NTZ)"
 
 
 def minutes_between(start: str, end: str) -> Column:
@@ -170,7 +175,7 @@ def clock_as_utc_instant(ts: str) -> Column:
 
 def utc_instant_as_clock(ts: str) -> Column:
     """The inverse of ``clock_as_utc_instant``."""
-    secs = f"CAST(unix_micros(`{ts}`) AS DECIMAL(18, 0)) / 1000000"
+    secs = f"CAST(unix_micros({_quoted(ts)}) AS DECIMAL(18, 0)) / 1000000"
     return F.expr(f"TIMESTAMP_NTZ '{_EPOCH_NTZ}' + make_dt_interval(0, 0, 0, {secs})")
 
 
