@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from triplake.functions.columns import hour_label, minutes_between, money_avg, money_sum, period_from_file
 from triplake.operators import marts as om
@@ -155,3 +154,13 @@ def test_mart_names_and_months_are_checked():
         from triplake.operators.filters import scope_month
 
         scope_month(None, "2024-3")
+
+
+def test_single_role_join_and_period_stamp(spark, zones):
+    from triplake.operators.conform import join_zone, stamp_period
+
+    rows = raw(spark, [trip(pu=1, do=2), trip(pu=2, do=9), trip(pu=None, do=1)])
+    joined = join_zone(stamp_period(rows, "2030-01"), zones, "PULocationID", "pickup")
+    got = sorted((r.pickup_zone, r.partition_dt) for r in joined.collect())
+    assert got == [("Alpha", "2030-01"), ("Beta", "2030-01"), ("Beta 2", "2030-01")]
+    assert {"pickup_neighborhood", "pickup_service_zone", "DOLocationID"} <= set(joined.columns)

@@ -1,4 +1,4 @@
-"""The trusted rows and the three marts against reference SQL in DuckDB."""
+"""The trusted rows and the three marts against their SQL statements run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Raw-file reports and trusted-trip analytics against reference SQL."""
+"""Raw-file reports and trusted-trip analytics against their SQL statements run by DuckDB."""
 
 from __future__ import annotations
 

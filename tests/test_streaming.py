@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, rows_of
-from test_edge_cases import RAW_DDL, ZONE_DDL, raw, trip
+from test_edge_cases import ZONE_DDL, raw, trip
 from triplake.functions.columns import hour_start
 from triplake.operators.conform import trusted_trips
 from triplake.operators.joins import Dimension

@@ -97,14 +97,6 @@ def last_segment(c: str | Column, sep: str) -> Column:
     return F.substring_index(col(c), sep, -1)
 
 
-def null_safe_sum(*cols: str | Column) -> Column:
-    """Sum of several columns with NULL parts taken as 0."""
-    total = F.lit(0.0)
-    for c in cols:
-        total = total + F.coalesce(col(c), F.lit(0.0))
-    return total
-
-
 def base_licence(c: str | Column) -> Column:
     """A for-hire base licence without surrounding blanks, upper-cased."""
     return F.upper(strip_ws(c))

@@ -237,7 +237,8 @@ def family_zone_comparison(yellow: DataFrame, green: DataFrame, fhv: DataFrame)
     )
 
 
-# Reference SQL for DuckDB over the raw source tables, one per report above.
+# Each report above stated as SQL for DuckDB over the raw source tables; tests
+# check the Spark results against them.
 def _over_trusted(body: str) -> str:
     return f"WITH t AS ({TRUSTED_ROWS_SQL})\n{body.strip()}\n"
 

@@ -10,10 +10,10 @@ and drop-off zones attached. Two facts decide its row count:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import PERIOD_FROM_FILE_SQL, period_from_file, to_int
+from ..functions.columns import PERIOD_FROM_FILE_SQL, period_from_file
 from ..schemas import TRUSTED_COLUMNS, TRUSTED_NAMES, YELLOW, ZONE_ATTRIBUTES, ZONE_COLUMNS, FamilyMapping
 from .joins import Dimension
 
@@ -32,11 +32,6 @@ def conform_sql(trusted: str, raw: str | None, dtype: str, source: str = "") ->
     return f"TRY_CAST({ref} AS {dtype}) AS `{trusted}`"
 
 
-def conform_column(df: DataFrame, trusted: str, raw: str | None, dtype: str) -> Column:
-    """One trusted column from its raw source, as a Column."""
-    return F.expr(conform_sql(trusted, raw, dtype))
-
-
 def stamp_period(df: DataFrame, month: str | None = None, file_col: str = "source_file") -> DataFrame:
     """Adds ``partition_dt``: the given month, or the month in each row's file name."""
     period = F.lit(month) if month is not None else period_from_file(file_col)
@@ -90,20 +85,7 @@ def trusted_trips(raw: DataFrame, zones: Dimension, mapping: FamilyMapping = YEL
     return joined.selectExpr(*exprs)
 
 
-def unmatched_side(raw: DataFrame, zones: Dimension, key: str, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: true when ``key`` is NULL or names no zone.
-
-    Uses a left join against the distinct zone ids, so a repeated id in the
-    lookup never multiplies the raw row.
-    """
-    ids = zones.df.select(F.col("locationid").alias(f"_{flag}_id")).distinct()
-    ids = ids.withColumn(f"_{flag}_hit", F.lit(True))
-    side = zones.for_join(ids)
-    joined = raw.join(side, to_int(F.col(key)) == F.col(f"_{flag}_id"), "left")
-    return joined.withColumn(flag, F.col(f"_{flag}_hit").isNull()).drop(f"_{flag}_id", f"_{flag}_hit")
-
-
-# The trusted rows as reference SQL for DuckDB over the raw source tables:
+# The trusted rows stated as SQL for DuckDB over the raw source tables:
 # integer codes truncate toward zero and bad values become NULL.
 TRUSTED_ROWS_SQL = """
 SELECT
@@ -137,9 +119,7 @@ __all__ = [
     "GREEN_TRUSTED_ROWS_SQL",
     "TRUSTED_ROWS_SQL",
     "TRUSTED_NAMES",
-    "conform_column",
     "join_zone",
     "stamp_period",
     "trusted_trips",
-    "unmatched_side",
 ]

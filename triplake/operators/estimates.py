@@ -152,7 +152,7 @@ def fare_outliers(trusted: DataFrame, k: float = 3.0) -> DataFrame:
     ).select("partition_dt", "q1", "q3", "low", "high", "n_rows", "n_outliers")
 
 
-# Reference SQL for DuckDB over the raw source tables.
+# The exact reports stated as SQL for DuckDB over the raw source tables.
 def _over_trusted(body: str) -> str:
     return f"WITH t AS ({TRUSTED_ROWS_SQL})\n{body.strip()}\n"
 

@@ -83,7 +83,8 @@ def select_marts(tables: str | None) -> list[str]:
     return [name for name in MARTS if name in items]
 
 
-# Reference SQL for the marts, for DuckDB over the raw source tables.
+# The marts stated as SQL for DuckDB over the raw source tables; tests check
+# the Spark results against them.
 SUMMARIZED_TRIP_COST_SQL = f"""
 WITH t AS ({TRUSTED_ROWS_SQL})
 SELECT

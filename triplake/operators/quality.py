@@ -179,7 +179,7 @@ def _with_trusted(body: str) -> str:
     return f"WITH t AS ({TRUSTED_ROWS_SQL})\n{body}"
 
 
-# Reference SQL for the rule reports, generated from the same rule objects.
+# The rule reports stated as SQL for DuckDB, generated from the same rule objects.
 QUALITY_COMPLETENESS_SQL = _with_trusted(_ruleset_sql("completeness", False))
 QUALITY_ANOMALIES_SQL = _with_trusted(_ruleset_sql("anomalies", False))
 QUALITY_BY_PERIOD_SQL = _with_trusted(

@@ -8,7 +8,7 @@ so even a row repeated millions of times never reaches one reducer whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import PERIOD_FROM_FILE_SQL, money_sum_sql, period_from_file, seconds_between_sql, strip_ws, to_int
@@ -198,7 +198,8 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL for DuckDB over the raw source tables, one per report above.
+# Each report above stated as SQL for DuckDB over the raw source tables; tests
+# check the Spark results against them.
 _PERIOD_SQL = "regexp_extract(source_file, '(\\d{4}-\\d{2})\\.parquet$', 1)"
 
 UNMATCHED_TRIPS_REPORT_SQL = f"""

@@ -90,3 +90,15 @@ class Lake:
 
     def qualified(self, database: str, table: str) -> str:
         return f"`{database}`.`{table}`"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one is made under the
+    cluster's shared root so ``checkpoint()`` can cut lineage."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder

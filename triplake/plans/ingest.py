@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import landed as ld
 from ..operators import links as lk
 from ..operators import requests as rq
-from .context import Lake, Sources
+from .context import Lake, Sources, ensure_checkpoint_dir
 
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,17 +252,3 @@ def run_validate_job_requests(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_job_request_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return rq.run_plan(Sources(spark, source_dir).table("job_requests"))
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when none is set, one is made under the
-    cluster's shared root so ``checkpoint()`` can cut lineage."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    from .context import shared_root
-
-    folder = f"{shared_root(spark)}/checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder

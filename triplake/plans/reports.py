@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analytics as an
 from ..operators import estimates as es
+from ..operators import graph as gr
 from ..operators import reports as rp
-from .context import Sources
+from .context import Sources, ensure_checkpoint_dir
 
 FAMILIES = ("yellow", "green", "fhv")
 
@@ -171,3 +173,12 @@ def run_fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return es.fare_outliers(_trusted(spark, source_dir))
+
+
+def run_zone_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of zones over all raw yellow trips between listed zones."""
+    ensure_checkpoint_dir(spark)
+    s = Sources(spark, source_dir)
+    nodes = s.table("taxi_zones").select(F.col("locationid").alias("node")).distinct()
+    ranks = gr.pagerank(nodes, gr.flow_edges(s.family("yellow"), nodes))
+    return ranks.select(F.col("node").alias("locationid"), "rank")
