@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.conform import trusted_trips
+from ..operators.joins import Dimension
 from ..schemas import GREEN, TRUSTED_TABLE, YELLOW
-from ..sources.tables import read_family_month, validate_month
+from ..sources.tables import read_family_month, read_landed_month, validate_month
 from .catalog import ensure_layers, write_table
 from .context import Lake, Sources
 
@@ -63,6 +64,19 @@ def replace_month_counts(spark: SparkSession, source_dir: str, lake: Lake, reloa
     return table.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def build_trusted_from_landing(
+    spark: SparkSession, landing_root: str, zones: DataFrame, lake: Lake, month: str, mode: str = "append"
+) -> DataFrame:
+    """The trusted load for one month read from where trip ingestion lands it
+    (``{landing_root}/yellow_tripdata/{month}.parquet``); zones are the typed
+    zone table (``locationid``, ``borough``, ``zone``, ``service_zone``)."""
+    raw = read_landed_month(spark, landing_root, "yellow_tripdata", month).drop("partition_dt")
+    rows = trusted_trips(raw, Dimension(zones), YELLOW, month=month)
+    ensure_layers(spark, lake)
+    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode, month=month)
+    return spark.table(name).where(F.col("partition_dt") == month)
+
+
 # Query entries: each takes (spark, source_dir) and writes into a lake of its
 # own under the cluster's shared folder.
 

@@ -77,3 +77,57 @@ def validate_month(month: str | None) -> str:
 
 def pickup_column(family: str) -> str:
     return FAMILY_PICKUP_TIME[family]
+
+
+def landed_month_path(root: str, trip_type: str, month: str) -> str:
+    """Where trip ingestion lands a monthly file: ``{root}/{trip_type}/{YYYY-MM}.parquet``."""
+    return f"{root.rstrip('/')}/{trip_type}/{validate_month(month)}.parquet"
+
+
+def read_landed_month(spark: SparkSession, root: str, trip_type: str, month: str) -> DataFrame:
+    """One landed monthly file with its own stored schema, tagged with its
+    period and its published file name (``source_file``). A missing file is an
+    error."""
+    df = spark.read.parquet(landed_month_path(root, trip_type, month))
+    return df.withColumn("source_file", F.lit(f"{trip_type}_{month}.parquet")).withColumn("partition_dt", F.lit(month))
+
+
+def read_landed_months(
+    spark: SparkSession, root: str, trip_type: str, months: list[str], columns: list[str]
+) -> DataFrame:
+    """Several landed months as one DataFrame although their stored types may
+    differ (a column int64 in one month and double in the next).
+
+    Months are grouped by identical stored schema; each group is read in one
+    scan and its ``columns`` cast to double-compatible common types by name,
+    then the groups are combined with ``unionByName``. Column names match
+    case-insensitively, so ``Airport_fee`` and ``airport_fee`` meet. The plan
+    has one branch per distinct schema, not one per month.
+    """
+    groups: dict[str, list[str]] = {}
+    for m in months:
+        schema = spark.read.parquet(landed_month_path(root, trip_type, m)).schema
+        groups.setdefault(schema.simpleString(), []).append(m)
+    parts = []
+    for group in groups.values():
+        paths = [landed_month_path(root, trip_type, m) for m in group]
+        df = spark.read.parquet(*paths)
+        lower = {f.name.lower(): f for f in df.schema.fields}
+        cols = []
+        for c in columns:
+            field = lower.get(c.lower())
+            if field is None:
+                cols.append(F.lit(None).cast("double").alias(c))
+            elif field.dataType.typeName() in ("integer", "long", "short", "byte", "float", "double", "decimal"):
+                cols.append(F.col(f"`{field.name}`").cast("double").alias(c))
+            else:
+                cols.append(F.col(f"`{field.name}`").alias(c))
+        # Landed names end in YYYY-MM.parquet; read the month by position.
+        period = F.substring(F.col("_metadata.file_path"), -15, 7)
+        parts.append(
+            df.select(*cols, F.concat(F.lit(f"{trip_type}_"), period, F.lit(".parquet")).alias("source_file"))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
