@@ -54,3 +54,29 @@ def test_select_marts_reads_names_exactly():
     assert om.select_marts(None) == list(om.MARTS)
     assert om.select_marts("trip_peak_zones,summarized_trip_cost") == ["summarized_trip_cost", "trip_peak_zones"]
     assert om.select_marts(" trip_peak_time,unknown,") == []
+
+
+OPERATOR_CASES = [
+    (pm.run_charged_trips, "CHARGED_TRIPS_SQL"),
+    (pm.run_positive_duration, "POSITIVE_DURATION_SQL"),
+    (pm.run_scope_month, "SCOPE_MONTH_SQL"),
+    (pm.run_join_pickup_zone, "JOIN_PICKUP_ZONE_SQL"),
+    (pm.run_parameterised_sql, "PARAMETERISED_COST_MART_SQL"),
+]
+
+
+@pytest.mark.parametrize("run, sql_name", OPERATOR_CASES, ids=[n for _, n in OPERATOR_CASES])
+def test_single_operators_match_sql(spark, sf001, duck001, run, sql_name):
+    from triplake.operators import conform
+
+    assert_matches_sql(run(spark, sf001), duck001, getattr(conform, sql_name))
+
+
+def test_parameters_are_bound_not_pasted(spark, sf001):
+    from triplake.operators.sql import COST_MART_PARAM_SQL, query
+    from triplake.plans.context import Sources
+
+    views = {"t_param": Sources(spark, sf001).trusted()}
+    hostile = "2024-03' OR '1'='1"  # made-up injection attempt
+    assert query(spark, COST_MART_PARAM_SQL, views, {"trusted": "t_param", "month": hostile}).count() == 0
+    assert query(spark, COST_MART_PARAM_SQL, views, {"trusted": "t_param", "month": "full"}).count() == 24

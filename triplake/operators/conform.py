@@ -107,6 +107,21 @@ JOIN taxi_zones pz ON pz.locationid = y.PULocationID
 JOIN taxi_zones dz ON dz.locationid = y.DOLocationID
 """
 
+CHARGED_TRIPS_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE total_amount > 0"
+POSITIVE_DURATION_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE dropoff_datetime > pickup_datetime"
+SCOPE_MONTH_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE partition_dt = '2024-03'"
+JOIN_PICKUP_ZONE_SQL = """
+SELECT y.*, z.borough AS pickup_neighborhood, z.zone AS pickup_zone, z.service_zone AS pickup_service_zone
+FROM yellow_trips y JOIN taxi_zones z ON z.locationid = y.PULocationID
+"""
+PARAMETERISED_COST_MART_SQL = f"""
+SELECT {", ".join(f"CAST(round(sum(CAST({c} AS DECIMAL(18, 6))), 2) AS DOUBLE)" for c in (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "total_amount"))},
+       CAST(round(avg(CAST(total_amount AS DECIMAL(18, 6))), 2) AS DOUBLE), partition_dt
+FROM ({TRUSTED_ROWS_SQL}) WHERE total_amount > 0 AND partition_dt = '2024-03' GROUP BY partition_dt
+"""
+
 # The same conformance over green trips: lpep times, no airport fee.
 GREEN_TRUSTED_ROWS_SQL = (
     TRUSTED_ROWS_SQL.replace("yellow_trips y", "green_trips y")
@@ -116,7 +131,12 @@ GREEN_TRUSTED_ROWS_SQL = (
 
 
 __all__ = [
+    "CHARGED_TRIPS_SQL",
     "GREEN_TRUSTED_ROWS_SQL",
+    "JOIN_PICKUP_ZONE_SQL",
+    "PARAMETERISED_COST_MART_SQL",
+    "POSITIVE_DURATION_SQL",
+    "SCOPE_MONTH_SQL",
     "TRUSTED_ROWS_SQL",
     "TRUSTED_NAMES",
     "join_zone",

@@ -62,3 +62,41 @@ def run_trip_peak_zones(spark: SparkSession, source_dir: str, month: str = FULL)
 def run_build_marts(spark: SparkSession, source_dir: str, month: str = FULL, tables: str | None = None) -> DataFrame:
     trusted = Sources(spark, source_dir).trusted()
     return build_marts(spark, trusted, Lake.isolated(spark, "marts"), month, tables)
+
+
+def run_parameterised_sql(spark: SparkSession, source_dir: str, month: str = "2024-03") -> DataFrame:
+    """The cost mart for one month through SQL text with bound parameters:
+    per period, charged-trip charge sums and mean total rounded to 2 places."""
+    from ..operators.sql import COST_MART_PARAM_SQL, private_view_name, query
+
+    view = private_view_name("trusted")
+    return query(spark, COST_MART_PARAM_SQL, {view: Sources(spark, source_dir).trusted()}, {"trusted": view, "month": month})
+
+
+def run_charged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted trips with a positive total, as the cost mart counts them."""
+    from ..operators.filters import charged_trips
+
+    return charged_trips(Sources(spark, source_dir).trusted())
+
+
+def run_positive_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted trips whose drop-off is after the pickup, as the busy marts count them."""
+    from ..operators.filters import positive_duration
+
+    return positive_duration(Sources(spark, source_dir).trusted())
+
+
+def run_scope_month(spark: SparkSession, source_dir: str, month: str = "2024-03") -> DataFrame:
+    """Trusted trips of one period."""
+    from ..operators.filters import scope_month
+
+    return scope_month(Sources(spark, source_dir).trusted(), month)
+
+
+def run_join_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw yellow rows with their pickup zone attached (inner join on the id)."""
+    from ..operators.conform import join_zone
+
+    s = Sources(spark, source_dir)
+    return join_zone(s.family("yellow"), s.zones, "PULocationID", "pickup")
