@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics as an
 from ..operators import estimates as es
 from ..operators import graph as gr
+from ..operators import models as ml
 from ..operators import reports as rp
 from .context import Sources, ensure_checkpoint_dir
 
@@ -182,3 +183,22 @@ def run_zone_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     nodes = s.table("taxi_zones").select(F.col("locationid").alias("node")).distinct()
     ranks = gr.pagerank(nodes, gr.flow_edges(s.family("yellow"), nodes))
     return ranks.select(F.col("node").alias("locationid"), "rank")
+
+
+# Learned reports.
+
+def run_tip_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml.tip_classifier(_trusted(spark, source_dir))
+
+
+def run_trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ml.trip_duration_model(_trusted(spark, source_dir))
+
+
+def run_zone_demand_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml.zone_demand_clusters(_trusted(spark, source_dir))
+
+
+def run_demand_forecast_zone_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml.demand_forecast(_trusted(spark, source_dir))
