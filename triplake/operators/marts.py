@@ -74,8 +74,7 @@ def select_marts(tables: str | None) -> list[str]:
     """Mart names chosen by a comma-separated list, in build order.
 
     Items are compared exactly, without trimming, and unknown items are
-    ignored, as the mart job's argument has always been read. ``None`` means
-    all three.
+    ignored. ``None`` means all three.
     """
     if tables is None:
         return list(MARTS)

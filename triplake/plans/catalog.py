@@ -3,8 +3,7 @@
 Tables are Snappy Parquet partitioned by ``partition_dt`` and registered in the
 session catalog. Two write modes exist:
 
-* ``append`` adds rows; loading the same month twice doubles it, which is how
-  the original jobs have always behaved.
+* ``append`` adds rows; loading the same month twice doubles it.
 * ``replace`` overwrites exactly the partitions being loaded. A single month is
   replaced with ``INSERT OVERWRITE ... PARTITION (partition_dt = m)``, which
   also clears the month when the new result is empty.
