@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.filters import FULL
 from ..operators.marts import MARTS, select_marts, summarized_trip_cost, trip_peak_time, trip_peak_zones
 from .catalog import ensure_layers, write_table
-from .context import Lake, Sources
+from .context import Lake, Sources, ensure_checkpoint_dir
 
 
 def build_marts(
@@ -28,15 +28,16 @@ def build_marts(
     cached whole.
     """
     ensure_layers(spark, lake)
+    ensure_checkpoint_dir(spark)
     reports = []
     for name in select_marts(tables):
+        # Computed once, then written and counted; the count is checkpointed so
+        # the cached mart can be released before the next one.
         mart = MARTS[name](trusted, month).persist()
         write_table(spark, mart, lake, lake.analytics_db, name, mode=mode, month=None if month == FULL else month)
-        reports.append(
-            mart.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("mart"), "partition_dt", "n_rows"
-            )
-        )
+        counted = mart.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("n_rows"))
+        reports.append(counted.select(F.lit(name).alias("mart"), "partition_dt", "n_rows").checkpoint())
+        mart.unpersist()
     if not reports:
         return spark.createDataFrame([], "mart string, partition_dt string, n_rows bigint")
     out = reports[0]
