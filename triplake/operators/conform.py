@@ -122,6 +122,9 @@ SELECT {", ".join(f"CAST(round(sum(CAST({c} AS DECIMAL(18, 6))), 2) AS DOUBLE)"
 FROM ({TRUSTED_ROWS_SQL}) WHERE total_amount > 0 AND partition_dt = '2024-03' GROUP BY partition_dt
 """
 
+TRUSTED_MONTH_SQL = f"SELECT * FROM ({TRUSTED_ROWS_SQL}) WHERE partition_dt = '2024-03'"
+TRUSTED_MONTH_COUNTS_SQL = f"SELECT partition_dt, CAST(count(*) AS BIGINT) AS n_rows FROM ({TRUSTED_ROWS_SQL}) GROUP BY 1"
+
 # The same conformance over green trips: lpep times, no airport fee.
 GREEN_TRUSTED_ROWS_SQL = (
     TRUSTED_ROWS_SQL.replace("yellow_trips y", "green_trips y")
@@ -137,6 +140,8 @@ __all__ = [
     "PARAMETERISED_COST_MART_SQL",
     "POSITIVE_DURATION_SQL",
     "SCOPE_MONTH_SQL",
+    "TRUSTED_MONTH_COUNTS_SQL",
+    "TRUSTED_MONTH_SQL",
     "TRUSTED_ROWS_SQL",
     "TRUSTED_NAMES",
     "join_zone",

@@ -189,3 +189,17 @@ QUALITY_BY_PERIOD_SQL = _with_trusted(
     + _ruleset_sql("anomalies", True)
     + ")"
 )
+
+
+def _quarantine_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN ({r.scope_sql.replace('`', '\"')}) AND ({r.failed_sql.replace('`', '\"')}) THEN '{r.column}' END"
+        for r in ANOMALIES
+    )
+    return _with_trusted(
+        f"SELECT * FROM (SELECT *, list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS failed_rules FROM t) "
+        "WHERE len(failed_rules) > 0"
+    )
+
+
+QUARANTINE_ANOMALIES_SQL = _quarantine_sql()

@@ -297,3 +297,8 @@ GROUP BY partition_dt
 """
     for family, table in [("yellow", "yellow_trips"), ("green", "green_trips"), ("fhv", "fhv_trips")]
 )
+
+HOURLY_PICKUPS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, CAST(count(*) AS BIGINT) AS n_trips
+FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+"""

@@ -86,3 +86,36 @@ def run_plan(requests: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
+
+
+def _requests_sql() -> str:
+    datasets = ", ".join(f"'{d}'" for d in TRIP_DATASETS)
+    marts = ", ".join(f"'{m}'" for m in MARTS)
+    month = "regexp_full_match(coalesce(month, ''), '[0-9]{4}-(0[1-9]|1[0-2])')"
+    items = f"list_transform(string_split(tables, ','), lambda s: regexp_replace(s, '^[ \\t]+|[ \\t]+$', '', 'g'))"
+    error = f"""CASE
+      WHEN job = 'geo_ingestion' THEN NULL
+      WHEN job = 'trip_ingestion' THEN CASE
+        WHEN NOT coalesce(trip_type IN ({datasets}), FALSE) THEN 'trip_type is not a known dataset'
+        WHEN NOT regexp_full_match(coalesce(year, ''), '[0-9]{{4}}') THEN 'year is not four digits'
+        WHEN month IS NOT NULL AND NOT regexp_full_match(month, '0[1-9]|1[0-2]') THEN 'month is not two digits 01-12'
+      END
+      WHEN job = 'trusted' THEN CASE WHEN NOT {month} THEN 'month is not YYYY-MM' END
+      WHEN job = 'delivery' THEN CASE
+        WHEN NOT coalesce(month = 'full', FALSE) AND NOT {month} THEN 'month is neither ''full'' nor YYYY-MM'
+        WHEN tables IS NOT NULL AND NOT list_bool_and(list_transform({items}, lambda s: s IN ({marts})))
+          THEN 'tables names an unknown or empty mart'
+      END
+      ELSE 'unknown job' END"""
+    return f"SELECT *, ({error}) AS error FROM job_requests"
+
+
+_CHECKED_SQL = _requests_sql()
+VALIDATE_JOB_REQUESTS_SQL = f"SELECT request_id, job, error IS NULL AS valid, error FROM ({_CHECKED_SQL})"
+JOB_REQUEST_PLAN_SQL = f"""
+SELECT job, trip_type, year, month, tables,
+       arg_min(request_id, (requested_at, request_id)) AS first_request_id,
+       CAST(count(*) AS BIGINT) AS n_requests, min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+FROM ({_CHECKED_SQL}) WHERE error IS NULL
+GROUP BY job, trip_type, year, month, tables
+"""

@@ -112,3 +112,19 @@ def raw_trips_table(spark: SparkSession, source_dir: str, lake: Lake) -> DataFra
 
 def run_raw_trips_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_trips_table(spark, source_dir, Lake.isolated(spark, "raw"))
+
+
+# The raw readers stated as SQL for DuckDB over the source tables.
+_RAW_COLUMNS_SQL = "* EXCLUDE (source_file, Airport_fee), Airport_fee AS airport_fee"
+READ_MONTH_SQL = (
+    f"SELECT {_RAW_COLUMNS_SQL}, '2023-07' AS partition_dt FROM yellow_trips "
+    "WHERE source_file = 'yellow_tripdata_2023-07.parquet'"
+)
+RAW_TRIPS_TABLE_SQL = (
+    f"SELECT {_RAW_COLUMNS_SQL}, regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})\\.parquet$', 1) AS partition_dt "
+    "FROM yellow_trips"
+)
+READ_FAMILY_MONTH_SQL = (
+    "SELECT * EXCLUDE (source_file), '2024-02' AS partition_dt FROM fhv_trips "
+    "WHERE source_file = 'fhv_tripdata_2024-02.parquet'"
+)
