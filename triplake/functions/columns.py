@@ -114,34 +114,74 @@ def _sql_of(c: str | Column) -> str:
     raise TypeError("money aggregates take a column name or SQL text via money_sum_sql")
 
 
+# The SQL below runs unchanged in Spark and DuckDB (no engine-specific literals).
+_UNIT = f"CAST({MONEY_UNITS_PER_DOLLAR} AS DOUBLE)"
+# Amounts at or beyond this magnitude (or NaN, infinite) are not unit-counted.
+_UNIT_LIMIT = "1e12"
+
+
+def _units(expr: str) -> str:
+    """SQL: ``expr`` as a whole number of millionths, rounded half up."""
+    return f"CAST(floor(({expr}) * {_UNIT} + 0.5) AS BIGINT)"
+
+
+def _uncountable(expr: str) -> str:
+    """SQL aggregate: true when some non-NULL value is NaN, infinite or huge."""
+    return f"max(NOT (abs({expr}) < {_UNIT_LIMIT}))"
+
+
 def money_sum_sql(expr: str, places: int = 2) -> str:
     """SQL aggregate: sum of money expression ``expr`` rounded to ``places``,
     half away from zero.
 
     Amounts are added as exact whole millionths of a dollar in a long, so the
     result does not depend on the order rows are added in and a true tie such
-    as 2.995 rounds up. When some non-NULL amount has no exact unit count (NaN,
-    an infinity, a huge value) the double sum is returned, so it shows in the
-    result. An all-NULL column sums to NULL.
+    as 2.995 rounds up. When some value is NaN, infinite or huge, the double
+    sum is returned instead, so it shows in the result. An all-NULL column
+    sums to NULL.
     """
-    units = f"TRY_CAST(rint(({expr}) * {MONEY_UNITS_PER_DOLLAR}D) AS BIGINT)"
     per_place = MONEY_UNITS_PER_DOLLAR // 10**places
     return (
-        f"CASE WHEN max(({expr}) IS NOT NULL AND {units} IS NULL) THEN round(sum({expr}), {places}) "
-        f"ELSE round(sum({units}) / {per_place}D, 0) / {10**places}D END"
+        f"CASE WHEN {_uncountable(expr)} THEN round(sum({expr}), {places}) "
+        f"ELSE round(sum({_units(expr)}) / CAST({per_place} AS DOUBLE), 0) / CAST({10**places} AS DOUBLE) END"
     )
 
 
 def money_avg_sql(expr: str, places: int = 2) -> str:
     """SQL aggregate: mean of money expression ``expr`` rounded to ``places``,
     half away from zero, from the exact unit sum divided once per group."""
-    units = f"TRY_CAST(rint(({expr}) * {MONEY_UNITS_PER_DOLLAR}D) AS BIGINT)"
+    units = _units(expr)
     return (
-        f"CASE WHEN max(({expr}) IS NOT NULL AND {units} IS NULL) THEN round(avg({expr}), {places}) "
+        f"CASE WHEN {_uncountable(expr)} THEN round(avg({expr}), {places}) "
         f"ELSE CAST(round(CAST(sum({units}) AS DECIMAL(38, 0)) / count({units}) / {MONEY_UNITS_PER_DOLLAR}, {places}) AS DOUBLE) END"
     )
 
 
+def stable_sum_sql(expr: str) -> str:
+    """SQL aggregate: the sum of ``expr`` as a double that does not depend on
+    the order rows are added in.
+
+    Values are added as whole millionths in a long (exact) and the total is
+    converted once; a NaN, infinite or huge value falls back to the plain sum.
+    Values are thereby taken to six decimals, far below any unit a trip report
+    shows.
+    """
+    return (
+        f"CASE WHEN {_uncountable(expr)} THEN sum({expr}) "
+        f"ELSE CAST(sum({_units(expr)}) AS DOUBLE) / {_UNIT} END"
+    )
+
+
+def stable_avg_sql(expr: str) -> str:
+    """SQL aggregate: the mean of ``expr``, order-independent like
+    ``stable_sum_sql`` (one division of the exact unit sum by the count)."""
+    units = _units(expr)
+    return (
+        f"CASE WHEN {_uncountable(expr)} THEN avg({expr}) "
+        f"ELSE CAST(sum({units}) AS DOUBLE) / (CAST(count({units}) AS DOUBLE) * {_UNIT}) END"
+    )
+
+
 def money_sum(c: str, places: int = 2) -> Column:
     """Aggregate Column: see ``money_sum_sql``; ``c`` is a column name."""
     return F.expr(money_sum_sql(_sql_of(c), places))

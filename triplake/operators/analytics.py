@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import base_licence, iso_weekday, minutes_between, money_avg, money_sum, money_sum_sql, period_from_file, to_int
+from ..functions.columns import (
+    base_licence,
+    iso_weekday,
+    minutes_between,
+    money_avg,
+    money_sum,
+    money_sum_sql,
+    period_from_file,
+    seconds_between_sql,
+    stable_avg_sql,
+    stable_sum_sql,
+    to_int,
+)
 from .conform import TRUSTED_ROWS_SQL
 from .filters import charged_trips, positive_duration
 from .quantiles import exact_quantiles
@@ -116,7 +128,7 @@ def zone_pair_flows(trusted: DataFrame) -> DataFrame:
     """Origin-destination matrix per month with the mean distance."""
     return trusted.groupBy(
         "partition_dt", "pickup_neighborhood", "pickup_zone", "dropoff_neighborhood", "dropoff_zone"
-    ).agg(_n(), F.avg("trip_distance").alias("avg_distance"))
+    ).agg(_n(), F.expr(stable_avg_sql("trip_distance")).alias("avg_distance"))
 
 
 def trips_by_weekday_hour(trusted: DataFrame) -> DataFrame:
@@ -167,7 +179,7 @@ def tip_rate_by_payment(trusted: DataFrame) -> DataFrame:
     """Mean tip as a percentage of the fare per month and payment type."""
     kept = trusted.where((F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
     return kept.groupBy("partition_dt", "payment_type").agg(
-        _n(), F.avg(F.lit(100.0) * F.col("tip_amount") / F.col("fare_amount")).alias("avg_tip_pct")
+        _n(), F.expr(stable_avg_sql("100 * tip_amount / fare_amount")).alias("avg_tip_pct")
     )
 
 
@@ -175,17 +187,16 @@ def fare_per_mile_by_zone(trusted: DataFrame) -> DataFrame:
     """Fare per mile by pickup zone over all months."""
     kept = trusted.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     return kept.groupBy("pickup_neighborhood", "pickup_zone", "pickup_service_zone").agg(
-        _n(), (F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile")
+        _n(), F.expr(f"({stable_sum_sql('fare_amount')}) / ({stable_sum_sql('trip_distance')})").alias("fare_per_mile")
     )
 
 
 def average_speed_by_hour(trusted: DataFrame) -> DataFrame:
     """Miles per hour per month and pickup hour: total distance over total time."""
     kept = positive_duration(trusted).where(F.col("trip_distance") > 0)
-    hours = minutes_between("pickup_datetime", "dropoff_datetime") / F.lit(60.0)
-    return kept.groupBy("partition_dt", F.hour("pickup_datetime").alias("hour")).agg(
-        _n(), (F.sum("trip_distance") / F.sum(hours)).alias("avg_mph")
-    )
+    seconds = seconds_between_sql("pickup_datetime", "dropoff_datetime")
+    mph = f"({stable_sum_sql('trip_distance')}) * 3600 / ({stable_sum_sql(seconds)})"
+    return kept.groupBy("partition_dt", F.hour("pickup_datetime").alias("hour")).agg(_n(), F.expr(mph).alias("avg_mph"))
 
 
 def fhv_base_activity(fhv: DataFrame) -> DataFrame:
@@ -297,9 +308,9 @@ FROM c LEFT JOIN c p
  AND p.partition_dt = strftime(CAST(c.partition_dt || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """)
 
-ZONE_PAIR_FLOWS_SQL = _over_trusted("""
+ZONE_PAIR_FLOWS_SQL = _over_trusted(f"""
 SELECT partition_dt, pickup_neighborhood, pickup_zone, dropoff_neighborhood, dropoff_zone,
-       CAST(count(*) AS BIGINT) AS n_trips, avg(trip_distance) AS avg_distance
+       CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("trip_distance")} AS avg_distance
 FROM t GROUP BY ALL
 """)
 
@@ -330,20 +341,21 @@ SELECT * FROM (
 WHERE rank <= 10
 """)
 
-TIP_RATE_BY_PAYMENT_SQL = _over_trusted("""
-SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, avg(100.0 * tip_amount / fare_amount) AS avg_tip_pct
+TIP_RATE_BY_PAYMENT_SQL = _over_trusted(f"""
+SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("100 * tip_amount / fare_amount")} AS avg_tip_pct
 FROM t WHERE fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY ALL
 """)
 
-FARE_PER_MILE_BY_ZONE_SQL = _over_trusted("""
+FARE_PER_MILE_BY_ZONE_SQL = _over_trusted(f"""
 SELECT pickup_neighborhood, pickup_zone, pickup_service_zone, CAST(count(*) AS BIGINT) AS n_trips,
-       sum(fare_amount) / sum(trip_distance) AS fare_per_mile
+       ({stable_sum_sql("fare_amount")}) / ({stable_sum_sql("trip_distance")}) AS fare_per_mile
 FROM t WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY ALL
 """)
 
-AVERAGE_SPEED_BY_HOUR_SQL = _over_trusted("""
+AVERAGE_SPEED_BY_HOUR_SQL = _over_trusted(f"""
 SELECT partition_dt, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_trips,
-       sum(trip_distance) / sum(date_diff('microsecond', pickup_datetime, dropoff_datetime) / 3600000000.0) AS avg_mph
+       ({stable_sum_sql("trip_distance")}) * 3600
+       / ({stable_sum_sql("date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0")}) AS avg_mph
 FROM t WHERE dropoff_datetime > pickup_datetime AND trip_distance > 0 GROUP BY ALL
 """)
 

@@ -124,10 +124,12 @@ def fare_model(trusted: DataFrame) -> DataFrame:
     b2 = (F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12")) / det
     coef = m.select("n", "my", "m1", "m2", b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
+    # Coefficients to 9 decimals: the moments are merged across tasks in
+    # whatever order they finish, which moves only the last bits.
     terms = F.array(
-        F.struct(F.lit("intercept").alias("term"), b0.alias("coefficient")),
-        F.struct(F.lit("trip_distance").alias("term"), F.col("b1").alias("coefficient")),
-        F.struct(F.lit("minutes").alias("term"), F.col("b2").alias("coefficient")),
+        F.struct(F.lit("intercept").alias("term"), F.round(b0, 9).alias("coefficient")),
+        F.struct(F.lit("trip_distance").alias("term"), F.round("b1", 9).alias("coefficient")),
+        F.struct(F.lit("minutes").alias("term"), F.round("b2", 9).alias("coefficient")),
     )
     return coef.select(F.inline(terms), F.col("n").alias("n_rows"))
 
@@ -175,9 +177,9 @@ m AS (SELECT count(*) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2,
       FROM k WHERE y > 0 AND x1 > 0 AND x1 <= 100 AND x2 > 0 AND x2 <= 180),
 b AS (SELECT n, my, m1, m2, (c1 * v22 - c2 * v12) / (v11 * v22 - v12 * v12) AS b1,
              (c2 * v11 - c1 * v12) / (v11 * v22 - v12 * v12) AS b2 FROM m)
-SELECT 'intercept' AS term, my - b1 * m1 - b2 * m2 AS coefficient, CAST(n AS BIGINT) AS n_rows FROM b
-UNION ALL SELECT 'trip_distance', b1, CAST(n AS BIGINT) FROM b
-UNION ALL SELECT 'minutes', b2, CAST(n AS BIGINT) FROM b
+SELECT 'intercept' AS term, round(my - b1 * m1 - b2 * m2, 9) AS coefficient, CAST(n AS BIGINT) AS n_rows FROM b
+UNION ALL SELECT 'trip_distance', round(b1, 9), CAST(n AS BIGINT) FROM b
+UNION ALL SELECT 'minutes', round(b2, 9), CAST(n AS BIGINT) FROM b
 """)
 
 FARE_OUTLIERS_SQL = _over_trusted("""
