@@ -87,16 +87,25 @@ def stream_hourly_pickups(spark: SparkSession, stream: DataFrame, paths: StreamP
 
     The aggregation state (one count per hour seen) lives in the checkpoint,
     so late rows in later files still update their hour. Each micro-batch
-    emits the whole table (complete mode, a few thousand hours per year) and
-    overwrites the output, so a replay rewrites the same rows.
+    emits the whole table (complete mode, a few thousand hours per year) as a
+    snapshot in its own folder; a replayed batch rewrites only its own
+    snapshot, and readers take the latest one, so they never see a partly
+    written table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.output)
+        batch.write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
 
     writer = hourly_pickups(stream).writeStream.outputMode("complete").foreachBatch(write)
     run_until_caught_up(writer, paths.checkpoint)
-    return spark.read.parquet(paths.output)
+    return latest_snapshot(spark, paths.output)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ``batch=<id>`` snapshot under ``folder``."""
+    snapshots = spark.read.parquet(folder)
+    newest = snapshots.agg(F.max("batch")).scalar()
+    return snapshots.where(F.col("batch") == newest).drop("batch")
 
 
 # Hourly pickups that close after a lateness bound.
