@@ -15,7 +15,7 @@ from triplake.schemas import YELLOW_RAW_COLUMNS
 from triplake.sources.tables import read_landed_month, read_landed_months
 
 
-def write_month(root, month, passenger_type, fee_name):
+def write_month(root, month, passenger_type, fee_name, drop=()):
     folder = os.path.join(root, "yellow_tripdata")
     os.makedirs(folder, exist_ok=True)
     t0 = dt.datetime.fromisoformat(f"{month}-03 10:00:00")
@@ -40,6 +40,8 @@ def write_month(root, month, passenger_type, fee_name):
         "congestion_surcharge": pa.array([2.5, 2.5]),
         fee_name: pa.array([0.0, 1.75]),
     }
+    for name in drop:
+        cols.pop(name)
     pq.write_table(pa.table(cols), os.path.join(folder, f"{month}.parquet"))
 
 
@@ -67,3 +69,17 @@ def test_trusted_load_from_the_landing_layout(spark, tmp_path):
     assert len(got) == 2 and {r.partition_dt for r in got} == {"2024-05"}
     assert sorted(r.passenger_count for r in got) == [1, 2]
     assert sorted(r.pickup_zone for r in got) == ["A", "B"]
+
+
+def test_a_column_missing_from_a_month_reads_as_null(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_month(root, "2024-06", pa.float64(), "Airport_fee")
+    write_month(root, "2024-07", pa.float64(), "Airport_fee", drop=("congestion_surcharge",))
+    df = read_landed_months(spark, root, "yellow_tripdata", ["2024-06", "2024-07"], YELLOW_RAW_COLUMNS)
+    got = sorted((r.source_file, r.congestion_surcharge) for r in df.collect())
+    assert got == [
+        ("yellow_tripdata_2024-06.parquet", 2.5),
+        ("yellow_tripdata_2024-06.parquet", 2.5),
+        ("yellow_tripdata_2024-07.parquet", None),
+        ("yellow_tripdata_2024-07.parquet", None),
+    ]
