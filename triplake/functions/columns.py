@@ -114,7 +114,7 @@ def _sql_of(c: str | Column) -> str:
     raise TypeError("money aggregates take a column name or SQL text via money_sum_sql")
 
 
-# The SQL below runs unchanged in Spark and DuckDB (no engine-specific literals).
+# The SQL below runs in Spark and, with ``engine="duckdb"``, in DuckDB.
 _UNIT = f"CAST({MONEY_UNITS_PER_DOLLAR} AS DOUBLE)"
 # Amounts at or beyond this magnitude (or NaN, infinite) are not unit-counted.
 _UNIT_LIMIT = "1e12"
@@ -130,6 +130,19 @@ def _uncountable(expr: str) -> str:
     return f"max(NOT (abs({expr}) < {_UNIT_LIMIT}))"
 
 
+def _unit_sum(expr: str, engine: str) -> str:
+    """SQL aggregate: the exact sum of ``expr``'s units. In Spark ``try_sum``
+    gives NULL instead of wrapping if the long would overflow; DuckDB sums
+    longs into 128-bit integers and cannot overflow."""
+    fn = "sum" if engine == "duckdb" else "try_sum"
+    return f"{fn}({_units(expr)})"
+
+
+def _exact_or_double(expr: str, exact: str, fallback: str, engine: str) -> str:
+    overflow = "" if engine == "duckdb" else f" OR ({_unit_sum(expr, engine)} IS NULL AND count({expr}) > 0)"
+    return f"CASE WHEN {_uncountable(expr)}{overflow} THEN {fallback} ELSE {exact} END"
+
+
 def money_sum_sql(expr: str, places: int = 2) -> str:
     """SQL aggregate: sum of money expression ``expr`` rounded to ``places``,
     half away from zero.
@@ -141,23 +154,19 @@ def money_sum_sql(expr: str, places: int = 2) -> str:
     sums to NULL.
     """
     per_place = MONEY_UNITS_PER_DOLLAR // 10**places
-    return (
-        f"CASE WHEN {_uncountable(expr)} THEN round(sum({expr}), {places}) "
-        f"ELSE round(sum({_units(expr)}) / CAST({per_place} AS DOUBLE), 0) / CAST({10**places} AS DOUBLE) END"
-    )
+    exact = f"round({_unit_sum(expr, 'spark')} / CAST({per_place} AS DOUBLE), 0) / CAST({10**places} AS DOUBLE)"
+    return _exact_or_double(expr, exact, f"round(sum({expr}), {places})", "spark")
 
 
 def money_avg_sql(expr: str, places: int = 2) -> str:
     """SQL aggregate: mean of money expression ``expr`` rounded to ``places``,
     half away from zero, from the exact unit sum divided once per group."""
-    units = _units(expr)
-    return (
-        f"CASE WHEN {_uncountable(expr)} THEN round(avg({expr}), {places}) "
-        f"ELSE CAST(round(CAST(sum({units}) AS DECIMAL(38, 0)) / count({units}) / {MONEY_UNITS_PER_DOLLAR}, {places}) AS DOUBLE) END"
-    )
+    total = f"CAST({_unit_sum(expr, 'spark')} AS DECIMAL(38, 0))"
+    exact = f"CAST(round({total} / count({_units(expr)}) / {MONEY_UNITS_PER_DOLLAR}, {places}) AS DOUBLE)"
+    return _exact_or_double(expr, exact, f"round(avg({expr}), {places})", "spark")
 
 
-def stable_sum_sql(expr: str) -> str:
+def stable_sum_sql(expr: str, engine: str = "spark") -> str:
     """SQL aggregate: the sum of ``expr`` as a double that does not depend on
     the order rows are added in.
 
@@ -166,20 +175,15 @@ def stable_sum_sql(expr: str) -> str:
     Values are thereby taken to six decimals, far below any unit a trip report
     shows.
     """
-    return (
-        f"CASE WHEN {_uncountable(expr)} THEN sum({expr}) "
-        f"ELSE CAST(sum({_units(expr)}) AS DOUBLE) / {_UNIT} END"
-    )
+    exact = f"CAST({_unit_sum(expr, engine)} AS DOUBLE) / {_UNIT}"
+    return _exact_or_double(expr, exact, f"sum({expr})", engine)
 
 
-def stable_avg_sql(expr: str) -> str:
+def stable_avg_sql(expr: str, engine: str = "spark") -> str:
     """SQL aggregate: the mean of ``expr``, order-independent like
     ``stable_sum_sql`` (one division of the exact unit sum by the count)."""
-    units = _units(expr)
-    return (
-        f"CASE WHEN {_uncountable(expr)} THEN avg({expr}) "
-        f"ELSE CAST(sum({units}) AS DOUBLE) / (CAST(count({units}) AS DOUBLE) * {_UNIT}) END"
-    )
+    exact = f"CAST({_unit_sum(expr, engine)} AS DOUBLE) / (CAST(count({_units(expr)}) AS DOUBLE) * {_UNIT})"
+    return _exact_or_double(expr, exact, f"avg({expr})", engine)
 
 
 def money_sum(c: str, places: int = 2) -> Column:

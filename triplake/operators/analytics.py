@@ -310,7 +310,7 @@ FROM c LEFT JOIN c p
 
 ZONE_PAIR_FLOWS_SQL = _over_trusted(f"""
 SELECT partition_dt, pickup_neighborhood, pickup_zone, dropoff_neighborhood, dropoff_zone,
-       CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("trip_distance")} AS avg_distance
+       CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("trip_distance", "duckdb")} AS avg_distance
 FROM t GROUP BY ALL
 """)
 
@@ -342,20 +342,20 @@ WHERE rank <= 10
 """)
 
 TIP_RATE_BY_PAYMENT_SQL = _over_trusted(f"""
-SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("100 * tip_amount / fare_amount")} AS avg_tip_pct
+SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("100 * tip_amount / fare_amount", "duckdb")} AS avg_tip_pct
 FROM t WHERE fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY ALL
 """)
 
 FARE_PER_MILE_BY_ZONE_SQL = _over_trusted(f"""
 SELECT pickup_neighborhood, pickup_zone, pickup_service_zone, CAST(count(*) AS BIGINT) AS n_trips,
-       ({stable_sum_sql("fare_amount")}) / ({stable_sum_sql("trip_distance")}) AS fare_per_mile
+       ({stable_sum_sql("fare_amount", "duckdb")}) / ({stable_sum_sql("trip_distance", "duckdb")}) AS fare_per_mile
 FROM t WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY ALL
 """)
 
 AVERAGE_SPEED_BY_HOUR_SQL = _over_trusted(f"""
 SELECT partition_dt, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_trips,
-       ({stable_sum_sql("trip_distance")}) * 3600
-       / ({stable_sum_sql("date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0")}) AS avg_mph
+       ({stable_sum_sql("trip_distance", "duckdb")}) * 3600
+       / ({stable_sum_sql("date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0", "duckdb")}) AS avg_mph
 FROM t WHERE dropoff_datetime > pickup_datetime AND trip_distance > 0 GROUP BY ALL
 """)
 
