@@ -12,6 +12,7 @@ from triplake.plans import reports as pr
 CASES = {
     "unmatched_trips_report": (pr.run_unmatched_trips_report, rp.UNMATCHED_TRIPS_REPORT_SQL),
     "trusted_reconciliation": (pr.run_trusted_reconciliation, rp.TRUSTED_RECONCILIATION_SQL),
+    "unmatched_zone_ids": (pr.run_unmatched_zone_ids, rp.UNMATCHED_ZONE_IDS_SQL),
     "duplicate_trip_report": (pr.run_duplicate_trip_report, rp.DUPLICATE_TRIP_REPORT_SQL),
     "dedupe_raw_trips": (pr.run_dedupe_raw_trips, rp.DEDUPE_RAW_TRIPS_SQL),
     "late_trip_report": (pr.run_late_trip_report, rp.LATE_TRIP_REPORT_SQL),
@@ -62,3 +63,14 @@ def test_dedupe_is_idempotent(spark, odd):
 
     once = pr.run_dedupe_raw_trips(spark, odd)
     assert distinct_rows(once).count() == once.count()
+
+
+def test_unmatched_ids_add_up_to_the_unmatched_report(spark, odd):
+    from pyspark.sql import functions as F
+
+    ids = pr.run_unmatched_zone_ids(spark, odd).groupBy("partition_dt").agg(F.sum("n_trips").alias("n"))
+    report = pr.run_unmatched_trips_report(spark, odd)
+    per_end = report.select(
+        "partition_dt", F.when(F.col("reason") == "both", 2 * F.col("n_trips")).otherwise(F.col("n_trips")).alias("n")
+    ).groupBy("partition_dt").agg(F.sum("n").alias("n"))
+    assert sorted(map(tuple, ids.collect())) == sorted(map(tuple, per_end.collect()))

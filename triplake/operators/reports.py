@@ -54,6 +54,23 @@ def unmatched_trips(raw: DataFrame, zones: Dimension) -> DataFrame:
     )
 
 
+def unmatched_zone_ids(raw: DataFrame, zones: Dimension) -> DataFrame:
+    """Per period, end (``pickup`` or ``dropoff``) and zone id, the raw rows
+    whose id names no zone (NULL ids appear as a NULL ``zone_id``). Each end
+    is counted on its own, so a row unknown at both ends appears twice."""
+    m = with_zone_matches(raw.select("PULocationID", "DOLocationID", "source_file"), zones)
+    ends = F.array(
+        F.struct(F.lit("pickup").alias("end"), to_int("PULocationID").alias("zone_id"), (m.pu_n == 0).alias("miss")),
+        F.struct(F.lit("dropoff").alias("end"), to_int("DOLocationID").alias("zone_id"), (m.do_n == 0).alias("miss")),
+    )
+    return (
+        m.select(period_from_file().alias("partition_dt"), F.inline(ends))
+        .where(F.col("miss"))
+        .groupBy("partition_dt", "end", "zone_id")
+        .agg(F.count(F.lit(1)).alias("n_trips"))
+    )
+
+
 def reconciliation(raw: DataFrame, zones: Dimension) -> DataFrame:
     """Raw, unmatched and trusted row counts per period, and the rows added by
     zone ids listed more than once."""
@@ -214,6 +231,18 @@ SELECT partition_dt,
 FROM m WHERE pu_miss OR do_miss GROUP BY ALL
 """
 
+UNMATCHED_ZONE_IDS_SQL = f"""
+WITH m AS (
+  SELECT {_PERIOD_SQL} AS partition_dt, PULocationID, DOLocationID,
+         PULocationID IN (SELECT locationid FROM taxi_zones) IS NOT TRUE AS pu_miss,
+         DOLocationID IN (SELECT locationid FROM taxi_zones) IS NOT TRUE AS do_miss
+  FROM yellow_trips)
+SELECT partition_dt, 'pickup' AS "end", PULocationID AS zone_id, CAST(count(*) AS BIGINT) AS n_trips
+FROM m WHERE pu_miss GROUP BY ALL
+UNION ALL
+SELECT partition_dt, 'dropoff', DOLocationID, CAST(count(*) AS BIGINT) FROM m WHERE do_miss GROUP BY ALL
+"""
+
 TRUSTED_RECONCILIATION_SQL = f"""
 WITH z AS (SELECT locationid, count(*) AS n FROM taxi_zones GROUP BY locationid),
 m AS (

@@ -26,6 +26,11 @@ def run_unmatched_trips_report(spark: SparkSession, source_dir: str) -> DataFram
     return rp.unmatched_trips(s.family("yellow"), s.zones)
 
 
+def run_unmatched_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return rp.unmatched_zone_ids(s.family("yellow"), s.zones)
+
+
 def run_trusted_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return rp.reconciliation(s.family("yellow"), s.zones)
