@@ -145,3 +145,19 @@ def test_quality_and_marts_per_arriving_file_equal_batch(spark, zones, tmp_path)
     zones_mart = marts["trip_peak_zones"]
     expected_zones = trip_peak_zones(trusted)
     assert_same_rows(rows_of(zones_mart.select(*expected_zones.columns)), rows_of(expected_zones))
+
+
+def test_quality_stays_exact_when_a_month_arrives_in_two_files(spark, zones, tmp_path):
+    watched = str(tmp_path / "in")
+    rows = month_rows()
+    jan_a, jan_b = rows[JAN][:2], rows[JAN][2:]
+    q_paths = jobs.StreamPaths(str(tmp_path / "qcp"), str(tmp_path / "quality"))
+    trusted_store = str(tmp_path / "trusted")
+    # the January file is published in two parts, arriving in separate batches
+    write_file(spark, watched, "part1-" + JAN, jan_a)
+    jobs.stream_quality_by_file(spark, jobs.file_stream(spark, watched, schema(spark)), zones, q_paths, trusted_store)
+    write_file(spark, watched, "part2-" + JAN, jan_b)
+    got = jobs.stream_quality_by_file(spark, jobs.file_stream(spark, watched, schema(spark)), zones, q_paths, trusted_store)
+    trusted = trusted_trips(raw(spark, rows[JAN]), zones, YELLOW)
+    expected = evaluate(trusted, by=["partition_dt"]).select("partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed")
+    assert_same_rows(rows_of(got), rows_of(expected))

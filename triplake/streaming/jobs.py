@@ -182,17 +182,27 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, paths: StreamPaths) ->
 
 # Quality per arriving file.
 
-def stream_quality_by_file(spark: SparkSession, stream: DataFrame, zones: Dimension, paths: StreamPaths) -> DataFrame:
+def stream_quality_by_file(
+    spark: SparkSession, stream: DataFrame, zones: Dimension, paths: StreamPaths, trusted_path: str | None = None
+) -> DataFrame:
     """Writes both rulesets' report for each period as its file arrives.
 
-    A period's rows all come from its one file, so the report of a batch,
-    grouped by period, is final for those periods; it overwrites their
-    partitions, and a finished file is never read again after a restart.
+    When each period comes from one file, the report of a batch, grouped by
+    period, is final for those periods and replaces their partitions. With
+    ``trusted_path`` the batch's trusted rows are also kept there (one folder
+    per batch) and each touched period is re-evaluated over all rows stored
+    for it, so the report stays exact when a period arrives as several files
+    in different batches. A finished file is never read again after a restart.
     """
+    report_cols = ["partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        report = evaluate(batch, by=["partition_dt"]).select(
-            "partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed"
-        )
+        rows = batch
+        if trusted_path is not None:
+            batch.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
+            touched = batch.select("partition_dt").distinct()
+            rows = spark.read.parquet(trusted_path).drop("batch").join(touched, "partition_dt", "left_semi")
+        report = evaluate(rows, by=["partition_dt"]).select(*report_cols)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -202,9 +212,7 @@ def stream_quality_by_file(spark: SparkSession, stream: DataFrame, zones: Dimens
 
     rows = trusted_trips(stream, zones, YELLOW)
     run_until_caught_up(rows.writeStream.foreachBatch(write), paths.checkpoint)
-    return spark.read.parquet(paths.output).select(
-        "partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed"
-    )
+    return spark.read.parquet(paths.output).select(*report_cols)
 
 
 # Marts rebuilt for touched periods.
