@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from triplake.plans.context import Lake
-from triplake.plans.trusted import build_trusted_from_landing
+from triplake.plans.trusted import build_trusted_backfill_from_landing, build_trusted_from_landing
 from triplake.schemas import YELLOW_RAW_COLUMNS
 from triplake.sources.tables import read_landed_month, read_landed_months
 
@@ -83,3 +83,16 @@ def test_a_column_missing_from_a_month_reads_as_null(spark, tmp_path):
         ("yellow_tripdata_2024-07.parquet", None),
         ("yellow_tripdata_2024-07.parquet", None),
     ]
+
+
+def test_backfill_from_landing_across_drifting_months(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_month(root, "2024-08", pa.int64(), "airport_fee")
+    write_month(root, "2024-09", pa.float64(), "Airport_fee", drop=("congestion_surcharge",))
+    zones = spark.createDataFrame([(1, "Queens", "A", "Airports"), (2, "Bronx", "B", "Boro Zone")], "locationid int, borough string, zone string, service_zone string")
+    lake = Lake(root=str(tmp_path / "lake"), raw_db="r_back", trusted_db="t_back", analytics_db="a_back")
+    got = build_trusted_backfill_from_landing(spark, root, zones, lake, ["2024-08", "2024-09"]).collect()
+    assert sorted((r.partition_dt, r.passenger_count, r.congestion_surcharge) for r in got) == [
+        ("2024-08", 1, 2.5), ("2024-08", 2, 2.5), ("2024-09", 1, None), ("2024-09", 2, None),
+    ]
+    assert sorted(r.airport_fee for r in got) == [0.0, 0.0, 1.75, 1.75]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.conform import trusted_trips
 from ..operators.joins import Dimension
-from ..schemas import GREEN, TRUSTED_TABLE, YELLOW
-from ..sources.tables import read_family_month, read_landed_month, validate_month
+from ..schemas import GREEN, TRUSTED_TABLE, YELLOW, YELLOW_RAW_COLUMNS
+from ..sources.tables import read_family_month, read_landed_month, read_landed_months, validate_month
 from .catalog import ensure_layers, write_table
 from .context import Lake, Sources
 
@@ -77,6 +77,19 @@ def build_trusted_from_landing(
     return spark.table(name).where(F.col("partition_dt") == month)
 
 
+def build_trusted_backfill_from_landing(
+    spark: SparkSession, landing_root: str, zones: DataFrame, lake: Lake, months: list[str], mode: str = "replace"
+) -> DataFrame:
+    """Loads several landed yellow months in one pass although their stored
+    types may differ: months are read grouped by schema and combined by name,
+    then conformed, joined to the zones and written partitioned by month."""
+    raw = read_landed_months(spark, landing_root, "yellow_tripdata", months, YELLOW_RAW_COLUMNS)
+    rows = trusted_trips(raw, Dimension(zones), YELLOW)
+    ensure_layers(spark, lake)
+    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode)
+    return spark.table(name).where(F.col("partition_dt").isin(months))
+
+
 # Query entries: each takes (spark, source_dir) and writes into a lake of its
 # own under the cluster's shared folder.
 
