@@ -104,3 +104,10 @@ def test_schema_drift_report_lists_every_stored_column(spark, sf001):
     assert got[("yellow", "source_file")][2] is False
     assert got[("fhv", "PUlocationID")] == ("pulocationid", "double", True)
     assert got[("green", "lpep_pickup_datetime")][2] is False
+
+
+def test_mart_job_report_matches_sql(spark, sf001, duck001):
+    from compare import assert_matches_sql
+    from triplake.operators.marts import BUILD_MARTS_SQL
+
+    assert_matches_sql(pm.run_build_marts(spark, sf001), duck001, BUILD_MARTS_SQL)

@@ -118,3 +118,13 @@ SELECT pickup_neighborhood, pickup_zone, pickup_service_zone,
 FROM t WHERE dropoff_datetime > pickup_datetime
 GROUP BY partition_dt, pickup_neighborhood, pickup_zone, pickup_service_zone
 """
+
+# Rows the mart job writes per mart and period, for all periods.
+BUILD_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, partition_dt, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql}) GROUP BY partition_dt"
+    for name, sql in [
+        ("summarized_trip_cost", SUMMARIZED_TRIP_COST_SQL),
+        ("trip_peak_time", TRIP_PEAK_TIME_SQL),
+        ("trip_peak_zones", TRIP_PEAK_ZONES_SQL),
+    ]
+)
