@@ -80,3 +80,15 @@ def test_parameters_are_bound_not_pasted(spark, sf001):
     hostile = "2024-03' OR '1'='1"  # made-up injection attempt
     assert query(spark, COST_MART_PARAM_SQL, views, {"trusted": "t_param", "month": hostile}).count() == 0
     assert query(spark, COST_MART_PARAM_SQL, views, {"trusted": "t_param", "month": "full"}).count() == 24
+
+
+GREEN_CASES = [
+    (pm.run_green_summarized_trip_cost, om.GREEN_SUMMARIZED_TRIP_COST_SQL),
+    (pm.run_green_trip_peak_time, om.GREEN_TRIP_PEAK_TIME_SQL),
+    (pm.run_green_trip_peak_zones, om.GREEN_TRIP_PEAK_ZONES_SQL),
+]
+
+
+@pytest.mark.parametrize("run, sql", GREEN_CASES, ids=["cost", "time", "zones"])
+def test_green_marts_match_sql(spark, sf001, duck001, run, sql):
+    assert_matches_sql(run(spark, sf001), duck001, sql)

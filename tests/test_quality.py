@@ -15,6 +15,7 @@ RULE_CASES = {
     "quality_completeness": (pq_.run_quality_completeness, oq.QUALITY_COMPLETENESS_SQL),
     "quality_anomalies": (pq_.run_quality_anomalies, oq.QUALITY_ANOMALIES_SQL),
     "quality_by_period": (pq_.run_quality_by_period, oq.QUALITY_BY_PERIOD_SQL),
+    "quality_trend": (pq_.run_quality_trend, oq.QUALITY_TREND_SQL),
 }
 
 

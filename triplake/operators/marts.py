@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import hour_label, money_avg, money_sum
-from .conform import TRUSTED_ROWS_SQL
+from .conform import GREEN_TRUSTED_ROWS_SQL, TRUSTED_ROWS_SQL
 from .filters import FULL, charged_trips, positive_duration, scope_month
 
 # Charges summed by the cost mart, in output order; airport_fee is not summed.
@@ -128,3 +128,8 @@ BUILD_MARTS_SQL = "\nUNION ALL\n".join(
         ("trip_peak_zones", TRIP_PEAK_ZONES_SQL),
     ]
 )
+
+# The marts over green trips, stated the same way.
+GREEN_SUMMARIZED_TRIP_COST_SQL = SUMMARIZED_TRIP_COST_SQL.replace(TRUSTED_ROWS_SQL, GREEN_TRUSTED_ROWS_SQL)
+GREEN_TRIP_PEAK_TIME_SQL = TRIP_PEAK_TIME_SQL.replace(TRUSTED_ROWS_SQL, GREEN_TRUSTED_ROWS_SQL)
+GREEN_TRIP_PEAK_ZONES_SQL = TRIP_PEAK_ZONES_SQL.replace(TRUSTED_ROWS_SQL, GREEN_TRUSTED_ROWS_SQL)

@@ -159,6 +159,34 @@ def profile(df: DataFrame, label: str | None = None) -> DataFrame:
     return out
 
 
+def quality_trend(report: DataFrame, months: int = 3) -> DataFrame:
+    """Each rule's failure rate per month next to its mean over the previous
+    ``months`` calendar months that have a report.
+
+    ``report`` is a per-period rule report (``evaluate(..., by=["partition_dt"])``).
+    The window runs per rule over that rule's monthly rows only, a few dozen
+    rows each, never over trips.
+    """
+    from pyspark.sql import Window
+
+    month_ix = F.expr("year(to_date(concat(partition_dt, '-01'))) * 12 + month(to_date(concat(partition_dt, '-01')))")
+    rates = report.select(
+        "partition_dt",
+        "ruleset",
+        "column",
+        F.when(F.col("n_evaluated") > 0, F.col("n_failed") / F.col("n_evaluated")).alias("failure_rate"),
+        month_ix.alias("_m"),
+    )
+    trailing = Window.partitionBy("ruleset", "column").orderBy("_m").rangeBetween(-months, -1)
+    return rates.select(
+        "partition_dt",
+        "ruleset",
+        "column",
+        "failure_rate",
+        F.avg("failure_rate").over(trailing).alias("trailing_mean"),
+    ).withColumn("delta", F.col("failure_rate") - F.col("trailing_mean"))
+
+
 def _ruleset_sql(ruleset: str, by_period: bool) -> str:
     keys = "partition_dt, " if by_period else ""
     group = " GROUP BY partition_dt" if by_period else ""
@@ -203,3 +231,14 @@ def _quarantine_sql() -> str:
 
 
 QUARANTINE_ANOMALIES_SQL = _quarantine_sql()
+
+QUALITY_TREND_SQL = f"""
+WITH r AS ({QUALITY_BY_PERIOD_SQL}),
+x AS (SELECT partition_dt, ruleset, "column",
+             CASE WHEN n_evaluated > 0 THEN n_failed / n_evaluated END AS failure_rate,
+             year(CAST(partition_dt || '-01' AS DATE)) * 12 + month(CAST(partition_dt || '-01' AS DATE)) AS m
+      FROM r)
+SELECT partition_dt, ruleset, "column", failure_rate, trailing_mean, failure_rate - trailing_mean AS delta
+FROM (SELECT *, avg(failure_rate) OVER (PARTITION BY ruleset, "column" ORDER BY m
+                                        RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS trailing_mean FROM x)
+"""

@@ -101,3 +101,17 @@ def run_join_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
     s = Sources(spark, source_dir)
     return join_zone(s.family("yellow"), s.zones, "PULocationID", "pickup")
+
+
+# The same marts over green trips.
+
+def run_green_summarized_trip_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summarized_trip_cost(Sources(spark, source_dir).trusted("green"))
+
+
+def run_green_trip_peak_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_peak_time(Sources(spark, source_dir).trusted("green"))
+
+
+def run_green_trip_peak_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trip_peak_zones(Sources(spark, source_dir).trusted("green"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import evaluate, profile, split_anomalies
+from ..operators.quality import evaluate, profile, quality_trend, split_anomalies
 from ..schemas import YELLOW_RAW_COLUMNS
 from ..sources.tables import FAMILY_TABLES, read_family_month, table_path, with_period
 from .catalog import ensure_layers, register_external, write_table
@@ -28,6 +28,11 @@ def run_quality_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.select("partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed")
 
 
+def run_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rule's monthly failure rate against its trailing three-month mean."""
+    return quality_trend(evaluate(Sources(spark, source_dir).trusted(), by=["partition_dt"]))
+
+
 def quarantine_anomalies(spark: SparkSession, trusted: DataFrame, lake: Lake) -> DataFrame:
     """Writes trusted rows that pass every anomaly rule to a clean table and the
     rest, tagged with the rules they break, to a quarantine table. Returns the
