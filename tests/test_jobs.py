@@ -111,3 +111,10 @@ def test_mart_job_report_matches_sql(spark, sf001, duck001):
     from triplake.operators.marts import BUILD_MARTS_SQL
 
     assert_matches_sql(pm.run_build_marts(spark, sf001), duck001, BUILD_MARTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fhv_trusted_load_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    con = request.getfixturevalue("duck001" if folder == "sf001" else "duck_odd")
+    assert_matches_sql(pt.run_fhv_trusted_load(spark, path), con, oc.FHV_TRUSTED_ROWS_SQL)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import PERIOD_FROM_FILE_SQL, period_from_file
+from ..functions.columns import PERIOD_FROM_FILE_SQL, base_licence, period_from_file
 from ..schemas import TRUSTED_COLUMNS, TRUSTED_NAMES, YELLOW, ZONE_ATTRIBUTES, ZONE_COLUMNS, FamilyMapping
 from .joins import Dimension
 
@@ -85,6 +85,41 @@ def trusted_trips(raw: DataFrame, zones: Dimension, mapping: FamilyMapping = YEL
     return joined.selectExpr(*exprs)
 
 
+def fhv_trusted_trips(fhv: DataFrame, zones: Dimension) -> DataFrame:
+    """For-hire dispatches typed and enriched: bases trimmed and upper-cased,
+    zone ids as ints when they are whole numbers, zone names attached at both
+    ends, the shared-ride flag as a boolean, and the file month.
+
+    Most for-hire rows carry no pickup zone, so the zone joins are left joins:
+    a row without a known zone keeps NULL names instead of being dropped (a
+    zone id listed twice in the lookup still matches twice).
+    """
+    side = zones.for_join(zones.df.select(*ZONE_COLUMNS))
+    whole = "CASE WHEN TRY_CAST({c} AS int) = {c} THEN TRY_CAST({c} AS int) END"
+    typed = fhv.select(
+        base_licence("dispatching_base_num").alias("dispatching_base"),
+        base_licence("Affiliated_base_number").alias("affiliated_base"),
+        F.expr("CAST(pickup_datetime AS timestamp_ntz)").alias("pickup_datetime"),
+        F.expr("CAST(dropOff_datetime AS timestamp_ntz)").alias("dropoff_datetime"),
+        F.expr(whole.format(c="PUlocationID")).alias("pickup_zone_id"),
+        F.expr(whole.format(c="DOlocationID")).alias("dropoff_zone_id"),
+        F.expr("coalesce(SR_Flag = 1, false)").alias("shared_ride"),
+        F.expr(PERIOD_FROM_FILE_SQL.format(col="source_file")).alias("partition_dt"),
+    )
+    pu, do = side.alias("_pu"), side.alias("_do")
+    joined = (
+        typed.alias("_r")
+        .join(pu, F.expr("_r.pickup_zone_id = _pu.locationid"), "left")
+        .join(do, F.expr("_r.dropoff_zone_id = _do.locationid"), "left")
+    )
+    return joined.selectExpr(
+        "_r.dispatching_base", "_r.affiliated_base", "_r.pickup_datetime", "_r.dropoff_datetime",
+        "_r.pickup_zone_id", "_pu.borough AS pickup_neighborhood", "_pu.zone AS pickup_zone",
+        "_pu.service_zone AS pickup_service_zone", "_r.dropoff_zone_id", "_do.borough AS dropoff_neighborhood",
+        "_do.zone AS dropoff_zone", "_do.service_zone AS dropoff_service_zone", "_r.shared_ride", "_r.partition_dt",
+    )
+
+
 # The trusted rows stated as SQL for DuckDB over the raw source tables:
 # integer codes truncate toward zero and bad values become NULL.
 TRUSTED_ROWS_SQL = """
@@ -135,6 +170,8 @@ GREEN_TRUSTED_ROWS_SQL = (
 
 __all__ = [
     "CHARGED_TRIPS_SQL",
+    "FHV_TRUSTED_ROWS_SQL",
+    "fhv_trusted_trips",
     "GREEN_TRUSTED_ROWS_SQL",
     "JOIN_PICKUP_ZONE_SQL",
     "PARAMETERISED_COST_MART_SQL",
@@ -148,3 +185,20 @@ __all__ = [
     "stamp_period",
     "trusted_trips",
 ]
+
+FHV_TRUSTED_ROWS_SQL = """
+WITH r AS (
+  SELECT upper(regexp_replace(dispatching_base_num, '^\\s+|\\s+$', '', 'g')) AS dispatching_base,
+         upper(regexp_replace(Affiliated_base_number, '^\\s+|\\s+$', '', 'g')) AS affiliated_base,
+         pickup_datetime, dropOff_datetime AS dropoff_datetime,
+         CASE WHEN PUlocationID = trunc(PUlocationID) THEN TRY_CAST(PUlocationID AS INTEGER) END AS pickup_zone_id,
+         CASE WHEN DOlocationID = trunc(DOlocationID) THEN TRY_CAST(DOlocationID AS INTEGER) END AS dropoff_zone_id,
+         coalesce(SR_Flag = 1, false) AS shared_ride,
+         regexp_extract(source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) AS partition_dt
+  FROM fhv_trips)
+SELECT r.dispatching_base, r.affiliated_base, r.pickup_datetime, r.dropoff_datetime,
+       r.pickup_zone_id, pz.borough, pz.zone, pz.service_zone,
+       r.dropoff_zone_id, dz.borough, dz.zone, dz.service_zone, r.shared_ride, r.partition_dt
+FROM r LEFT JOIN taxi_zones pz ON pz.locationid = r.pickup_zone_id
+       LEFT JOIN taxi_zones dz ON dz.locationid = r.dropoff_zone_id
+"""

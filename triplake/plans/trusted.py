@@ -112,3 +112,15 @@ def run_conform_green_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_trusted_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trusted rows of every yellow file, computed without writing."""
     return Sources(spark, source_dir).trusted("yellow")
+
+
+def run_fhv_trusted_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For-hire trips conformed and enriched, written as their own trusted
+    table partitioned by month."""
+    from ..operators.conform import fhv_trusted_trips
+
+    s = Sources(spark, source_dir)
+    lake = Lake.isolated(spark, "trusted-fhv")
+    ensure_layers(spark, lake)
+    name = write_table(spark, fhv_trusted_trips(s.family("fhv"), s.zones), lake, lake.trusted_db, "fhv_tripdata", mode="replace")
+    return spark.table(name)
