@@ -71,7 +71,10 @@ def run_parameterised_sql(spark: SparkSession, source_dir: str, month: str = "20
     from ..operators.sql import COST_MART_PARAM_SQL, private_view_name, query
 
     view = private_view_name("trusted")
-    return query(spark, COST_MART_PARAM_SQL, {view: Sources(spark, source_dir).trusted()}, {"trusted": view, "month": month})
+    result = query(spark, COST_MART_PARAM_SQL, {view: Sources(spark, source_dir).trusted()}, {"trusted": view, "month": month})
+    # The result is analysed already; the private view is no longer needed.
+    spark.catalog.dropTempView(view)
+    return result
 
 
 def run_charged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
