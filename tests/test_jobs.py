@@ -118,3 +118,12 @@ def test_fhv_trusted_load_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     con = request.getfixturevalue("duck001" if folder == "sf001" else "duck_odd")
     assert_matches_sql(pt.run_fhv_trusted_load(spark, path), con, oc.FHV_TRUSTED_ROWS_SQL)
+
+
+def test_mart_freshness_flags_marts_of_a_reloaded_month(spark, sf001):
+    rows = pm.run_mart_freshness(spark, sf001, "2024-03").collect()
+    months = {r.partition_dt for r in rows}
+    assert len(rows) == 3 * len(months) and len(months) == 24
+    stale = {(r.mart, r.partition_dt) for r in rows if r.stale}
+    assert stale == {(m, "2024-03") for m in MARTS}
+    assert all(r.trusted_loaded_at is not None and r.mart_built_at is not None for r in rows)

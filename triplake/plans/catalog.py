@@ -12,6 +12,7 @@ session catalog. Two write modes exist:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .context import Lake
 
@@ -40,6 +41,18 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, name: str, path
     )
 
 
+def audit_path(lake: Lake) -> str:
+    return f"{lake.root}/_audit/loads"
+
+
+def record_load(spark: SparkSession, lake: Lake, table: str, mode: str, month: str | None) -> None:
+    """Appends one audit row for a finished write: table, mode, the month it
+    was limited to (NULL when any month may have been written) and when."""
+    row = spark.createDataFrame([(table, mode, month)], "table_name string, mode string, month string")
+    stamped = row.withColumn("written_at", F.current_timestamp())
+    stamped.write.mode("append").parquet(audit_path(lake))
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -53,7 +66,8 @@ def write_table(
 
     The table is created and registered on first use. No shuffle is added for
     the write: trusted rows are read from monthly files, so each task already
-    holds few months and writes few files.
+    holds few months and writes few files. Each finished write is recorded in
+    the lake's load audit (``month`` names the single month written, if any).
     """
     name = lake.qualified(database, table)
     path = lake.table_path(database, table)
@@ -74,6 +88,7 @@ def write_table(
         )
     else:
         raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
+    record_load(spark, lake, table, mode, month)
     return name
 
 

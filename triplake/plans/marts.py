@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.filters import FULL
 from ..operators.marts import MARTS, select_marts, summarized_trip_cost, trip_peak_time, trip_peak_zones
 from .catalog import ensure_layers, write_table
+from ..schemas import TRUSTED_TABLE
 from .context import Lake, Sources, ensure_checkpoint_dir
 
 
@@ -118,3 +119,58 @@ def run_green_trip_peak_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_green_trip_peak_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_peak_zones(Sources(spark, source_dir).trusted("green"))
+
+
+def mart_freshness(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per mart and trusted month: when the month's trusted rows were last
+    written, when the mart was last built for it, and whether the mart is
+    stale (never built, or built before the latest trusted load).
+
+    Read from the lake's load audit, a few rows per job run; a write limited to
+    one month counts for that month, an unlimited one for every month.
+    """
+    from .catalog import audit_path
+
+    loads = spark.read.parquet(audit_path(lake))
+    periods = spark.table(lake.qualified(lake.trusted_db, TRUSTED_TABLE)).select("partition_dt").distinct()
+
+    def last_written(table: str, alias: str) -> DataFrame:
+        rows = loads.where(F.col("table_name") == table)
+        everywhere = rows.where(F.col("month").isNull()).agg(F.max("written_at")).scalar()
+        per_month = rows.where(F.col("month").isNotNull()).groupBy(F.col("month").alias("partition_dt")).agg(
+            F.max("written_at").alias("_at")
+        )
+        return periods.join(per_month, "partition_dt", "left").select(
+            "partition_dt", F.greatest(F.col("_at"), everywhere).alias(alias)
+        )
+
+    trusted = last_written(TRUSTED_TABLE, "trusted_loaded_at")
+    parts = []
+    for name in MARTS:
+        built = last_written(name, "mart_built_at")
+        joined = trusted.join(built, "partition_dt")
+        parts.append(
+            joined.select(
+                F.lit(name).alias("mart"),
+                "partition_dt",
+                "trusted_loaded_at",
+                "mart_built_at",
+                (F.col("mart_built_at").isNull() | (F.col("mart_built_at") < F.col("trusted_loaded_at"))).alias("stale"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_mart_freshness(spark: SparkSession, source_dir: str, reload_month: str = "2024-03") -> DataFrame:
+    """Loads every month, builds all marts, then reloads one month: that
+    month's marts are reported stale, the others fresh."""
+    from .trusted import build_trusted, build_trusted_backfill
+
+    lake = Lake.isolated(spark, "freshness")
+    trusted = build_trusted_backfill(spark, source_dir, lake, mode="replace")
+    build_marts(spark, trusted, lake, mode="replace")
+    build_trusted(spark, source_dir, lake, reload_month, mode="replace")
+    return mart_freshness(spark, lake)
