@@ -335,3 +335,20 @@ def test_validate_and_plan_requests(spark, sf001, odd):
             plan[k][3] = max(plan[k][3], r["requested_at"])
         expected = [(*k, *v) for k, v in plan.items()]
         assert_same_rows(rows_of(ig.run_job_request_plan(spark, folder)), expected)
+
+
+def test_period_selection_agrees_with_python_regex_on_random_links(spark):
+    rng = __import__("random").Random(11)
+    # Made-up link fragments, whitespace of several kinds included.
+    pieces = [
+        "https://h/", "fhv_tripdata_2019-0", "fhvhv_tripdata_2019-0", "fhv_tripdata_2019-1", "fhv_tripdata_2020-0",
+        "1", "3", "9", ".parquet", ".PARQUET", "?x=1", " ", " ", "\t", "\n", "x", "/", "_",
+    ]
+    hrefs = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 7))) for _ in range(600)]
+    hrefs += ["https://h/fhv_tripdata_2019-05.parquet", "https://h/fhv_tripdata_2019-05.parquet ", "a fhv_tripdata_2019-12.parquet\n"]
+    links = spark.createDataFrame([(1, i, h) for i, h in enumerate(hrefs)], "page_id bigint, pos int, href string")
+    got = {r.pos: r.url for r in lk.select_period_links(links, "fhv_tripdata", "2019").collect()}
+    pattern = re.compile(r"^.+fhv_tripdata_2019-\d{2}\.parquet\s?$")
+    expected = {i: h.strip() for i, h in enumerate(hrefs) if pattern.match(h)}
+    assert got == expected
+    assert len(expected) >= 3
