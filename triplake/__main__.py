@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def check_arguments(spark: SparkSession, args: argparse.Namespace) -> str | None:
-    """The validation report's verdict on these arguments (None when valid)."""
+    """Why the validation report rejects these arguments (None when valid)."""
     row = [
         (
             0,
