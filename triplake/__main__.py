@@ -1,4 +1,4 @@
-"""Command-line entry for the lake's jobs, for ``spark-submit`` or ``python -m``.
+"""Command-line entry for the lake's jobs: ``python -m triplake <job> ...``.
 
     python -m triplake trusted   --source DIR --lake ROOT --month 2024-03 [--mode replace]
     python -m triplake delivery  --source DIR --lake ROOT [--month full] [--tables a,b]
