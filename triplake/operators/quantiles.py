@@ -13,8 +13,9 @@ Instead:
 3. Only the distinct values inside those target buckets are ranked to find the
    exact value.
 
-The value histogram feeds three branches of one plan; Spark reuses its
-shuffle instead of recomputing it.
+The value histogram feeds two branches of one plan; Spark reuses its shuffle
+instead of recomputing it. Each group's count, minimum and maximum travel
+with the bucket rows, so no further join is needed.
 """
 
 from __future__ import annotations
@@ -48,7 +49,9 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", bucket)
     )
-    buckets = hist.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    buckets = hist.groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_bc"), F.min(value).alias("_bmin"), F.max(value).alias("_bmax")
+    )
     w_keys = Window.partitionBy(*keys)
     w_run = w_keys.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = buckets.select(
@@ -57,30 +60,38 @@ def exact_quantiles(
         "_bc",
         F.sum("_bc").over(w_run).alias("_cum"),
         F.sum("_bc").over(w_keys).alias("_n"),
+        F.min("_bmin").over(w_keys).alias("_min"),
+        F.max("_bmax").over(w_keys).alias("_max"),
     )
     qs = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(q)).alias("_qv")) for name, q in quantiles.items()])
     targets = (
         cum.select("*", F.inline(qs))
         .withColumn("_rank", F.ceil(F.col("_qv") * F.col("_n")))
         .where((F.col("_cum") - F.col("_bc") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-        .select(*keys, "_b", "_q", "_rank", (F.col("_cum") - F.col("_bc")).alias("_before"))
+        .select(*keys, "_b", "_q", "_rank", (F.col("_cum") - F.col("_bc")).alias("_before"), "_n", "_min", "_max")
     )
     t = targets.alias("t")
     h = hist.alias("h")
     cond = _null_safe_on(h, t, keys) & (h["_b"] == t["_b"])
     inside = h.join(t, cond, "inner").select(
-        *[h[k].alias(k) for k in keys], h[value].alias("_v"), h["_c"], t["_q"], t["_rank"], t["_before"]
+        *[h[k].alias(k) for k in keys],
+        h[value].alias("_v"),
+        h["_c"],
+        t["_q"],
+        t["_rank"],
+        t["_before"],
+        t["_n"],
+        t["_min"],
+        t["_max"],
     )
     w_in = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("_run", F.col("_before") + F.sum("_c").over(w_in))
-    picked = ranked.where(F.col("_run") >= F.col("_rank")).groupBy(*keys, "_q").agg(F.min("_v").alias("_qval"))
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_q") == name, F.col("_qval"))).alias(name) for name in quantiles]
+    picked = ranked.where(F.col("_run") >= F.col("_rank")).groupBy(*keys, "_q").agg(
+        F.min("_v").alias("_qval"), F.first("_n").alias("_n"), F.first("_min").alias("_min"), F.first("_max").alias("_max")
     )
-    totals = hist.groupBy(*keys).agg(
-        F.sum("_c").alias("n"), F.min(value).alias("min"), F.max(value).alias("max")
+    return picked.groupBy(*keys).agg(
+        F.first("_n").alias("n"),
+        F.first("_min").alias("min"),
+        F.first("_max").alias("max"),
+        *[F.max(F.when(F.col("_q") == name, F.col("_qval"))).alias(name) for name in quantiles],
     )
-    a = totals.alias("a")
-    b = wide.alias("b")
-    joined = a.join(b, _null_safe_on(a, b, keys), "left")
-    return joined.select(*[a[k].alias(k) for k in keys], a["n"], a["min"], a["max"], *[b[name] for name in quantiles])
