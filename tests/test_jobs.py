@@ -131,6 +131,6 @@ def test_mart_freshness_flags_marts_of_a_reloaded_month(spark, sf001):
 
 def test_marts_never_built_are_stale(spark, sf0001):
     lake = Lake.isolated(spark, "fresh")
-    build_trusted_backfill(spark, sf0001, lake)
+    pt.build_trusted_backfill(spark, sf0001, lake)
     rows = pm.mart_freshness(spark, lake).collect()
     assert rows and all(r.stale and r.mart_built_at is None and r.trusted_loaded_at is not None for r in rows)
