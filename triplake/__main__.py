@@ -31,12 +31,15 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--source", required=True, help="folder of the source tables")
         s.add_argument("--lake", required=True, help="root folder of the lake's layers")
         if name in ("trusted", "delivery", "trip_ingestion"):
-            s.add_argument("--month", default="full" if name == "delivery" else None)
-        if name == "trusted":
-            s.add_argument("--mode", choices=["append", "replace"], default="append")
+            s.add_argument(
+                "--month",
+                default="full" if name == "delivery" else None,
+                help="YYYY-MM ('full' for every month in delivery; two digits for trip_ingestion)",
+            )
+        if name in ("trusted", "delivery"):
+            s.add_argument("--mode", choices=["append", "replace"], default="append", help="append adds rows; replace overwrites the months written")
         if name == "delivery":
-            s.add_argument("--tables", default=None)
-            s.add_argument("--mode", choices=["append", "replace"], default="append")
+            s.add_argument("--tables", default=None, help="comma-separated mart names (default: all three)")
         if name == "trip_ingestion":
             s.add_argument("--trip-type", required=True)
             s.add_argument("--year", required=True)
