@@ -11,6 +11,7 @@ import json
 import os
 import struct
 from collections.abc import Callable
+from typing import Any
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -40,14 +41,14 @@ class Whole(Exception):
 
 
 class Remembered(dict):
-    """Encoded pieces, each made on first use."""
+    """Results for pieces of text, each made on first use."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[Any], Any]):
         super().__init__()
-        self.encode = encode
+        self.make = make
 
-    def __missing__(self, piece: str) -> bytes:
-        made = self.encode(piece)
+    def __missing__(self, piece: Any) -> Any:
+        made = self.make(piece)
         if len(self) >= REMEMBERED:
             self.clear()
         self[piece] = made
