@@ -31,7 +31,10 @@ from pyspark.sql import functions as F
 from .vocabulary import Remembered
 
 SAMPLE_DOCUMENTS = 4000
-DICTIONARY_BYTES = 1 << 16
+
+# A small toxic dictionary holds only what is typical of toxic text.
+TOXIC_BYTES = 1000
+ORDINARY_BYTES = 1 << 16
 
 # Standard errors by which a window's share of toxic documents must exceed its share
 # of ordinary ones, and the toxic documents it must occur in.
@@ -126,13 +129,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     error = F.sqrt(share * F.greatest(1 - share, F.lit(1e-9)) * (1 / n_toxic + 1 / n_ordinary))
     counted = counted.withColumn("excess", (a / n_toxic - b / n_ordinary) / error)
 
-    def dictionary(rows: DataFrame, order: str) -> bytes:
+    def dictionary(rows: DataFrame, order: str, size: int) -> bytes:
         """The windows highest in ``order`` that fill a dictionary, the highest last."""
-        found = rows.orderBy(F.desc(order), "window").limit(DICTIONARY_BYTES // 4).select("window").collect()
-        return b"".join(b" " + bytes(r.window) + b" " for r in found[::-1])[-DICTIONARY_BYTES:]
+        found = rows.orderBy(F.desc(order), "window").limit(size // 3).select("window").collect()
+        return b"".join(b" " + bytes(r.window) + b" " for r in found[::-1])[-size:]
 
-    toxic = dictionary(counted.where((F.col("excess") >= SIGNIFICANCE) & (a >= LEAST_DOCUMENTS)), "excess")
-    model = ToxicityModel(toxic, dictionary(counted.where(b >= 2), "ordinary"))
+    toxic = dictionary(counted.where((F.col("excess") >= SIGNIFICANCE) & (a >= LEAST_DOCUMENTS)), "excess", TOXIC_BYTES)
+    model = ToxicityModel(toxic, dictionary(counted.where(b >= 2), "ordinary", ORDINARY_BYTES))
 
     def measure(batches):
         scorer = model.scorer()

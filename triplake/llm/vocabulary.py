@@ -17,7 +17,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # Pieces remembered by one task before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
