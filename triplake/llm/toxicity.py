@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -165,6 +166,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(score, "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below the threshold, with all their columns."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        if not len(texts) or not model.weights:
+            return pd.Series([True] * len(texts))
+        scorer = model.scorer()
+        return pd.Series(probability(np.array([features(t, scorer) for t in texts]), np.array(model.weights)) < threshold)
+
+    return docs.where(clean("text"))
+
+
 def in_fold(parts: int, fold: int) -> Column:
     """Whether a document belongs to one of ``parts`` folds by its id's checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == fold, F.lit(False))
