@@ -10,19 +10,18 @@ five-word shingles, that is when their Jaccard distance is at most
    order. Each document therefore joins the regions of just those pivots, known
    common shingles last.
 2. Within a region, a document is placed by its *profile*: how much of it lies in each
-   of 64 fixed pivot sets that divide all shingles. By the triangle inequality two
+   of 256 fixed pivot sets that divide all shingles. By the triangle inequality two
    profiles can differ no more than the documents do, so most documents that share
    only a passage are told apart without their texts. The rest form neighbourhoods.
    A large neighbourhood is divided by document pivots into Voronoi cells; a document
    also enters every cell whose pivot is at most ``2r`` farther than its own (the
    window), so no close pair is separated. Cells are divided again while that helps;
    a cell that cannot be divided is joined in pairs of blocks.
-3. Inside a cell, one pivot after another is compared with all that remain.
-   Documents within ``r`` of the pivot are linked to it, and stay only if some
-   document beyond ``r`` could still be within ``r`` of them.
+3. Inside a cell, all shared shingles are counted exactly, as products of a
+   document-by-shingle matrix taken a few thousand shingles at a time.
 
 The links found connect exactly the documents that all links would connect; links
-implied by a common pivot are not listed.
+implied by others are not listed.
 
 Defined results: documents with the same shingles (exact copies, repeated rows) are
 one class; a text without words, or null, has no shingle and links with nothing; a
@@ -32,7 +31,7 @@ give empty results; columns besides ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +47,13 @@ PERCENT = 80
 # Documents compared in one task at a time; larger neighbourhoods are divided.
 CELL_DOCUMENTS = 1000
 PIVOTS_PER_CELL = 8
+SHINGLES_AT_ONCE = 4096
 
 # Documents looked at to learn which shingles are common. This only orders the
 # pivots: the result is the same whatever is learnt.
 ORDER_SAMPLE = 4096
 
-PIVOT_SETS = 64
+PIVOT_SETS = 256
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, shape long, profile binary, bucket int, payload binary"
 
@@ -78,7 +78,7 @@ def sketch(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int,
                     continue
                 shape = set_fingerprint(members)
                 profile = np.bincount((members & np.uint64(PIVOT_SETS - 1)).astype(np.int64), minlength=PIVOT_SETS)
-                rows.append((ids[i], n, shape, profile.astype(np.int32).tobytes(), None, None))
+                rows.append((ids[i], n, shape, np.minimum(profile, 255).astype(np.uint8).tobytes(), None, None))
                 if shape not in entries:
                     if len(common):
                         at = np.minimum(np.searchsorted(common, members), len(common) - 1)
@@ -123,70 +123,76 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(regions), pa.array(np.concatenate([np.empty(0, np.int64), *members]))], names=["region", "shape"])
 
 
-def tie_profiles(shapes: np.ndarray, profiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Ties that connect all members of a region whose profiles leave room for a link."""
-    ties, sizes = [], profiles.sum(axis=1)
-    waiting, queue = np.arange(len(shapes)), []
+def spanning_links(shapes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links enough to connect what ``near(i, others)`` links, found breadth first."""
+    links, waiting, queue = [], np.arange(len(shapes)), []
     while len(waiting):
         if not queue:
             queue, waiting = [int(waiting[0])], waiting[1:]
             continue
         i = queue.pop()
-        apart = np.abs(profiles[waiting] - profiles[i]).sum(axis=1)
-        close = (100 + percent) * apart <= (100 - percent) * (sizes[waiting] + sizes[i])
-        ties += [(int(shapes[i]), int(shapes[j])) for j in waiting[close]]
+        close = near(i, waiting)
+        links += [(int(shapes[i]), int(j)) for j in shapes[waiting[close]]]
         queue += waiting[close].tolist()
         waiting = waiting[~close]
-    return ties
+    return links
+
+
+def tie_profiles(shapes: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Ties that connect all members of a region whose profiles leave room for a link."""
+
+    def close(i: int, others: np.ndarray) -> np.ndarray:
+        apart = np.abs(profiles[others] - profiles[i]).sum(axis=1)
+        return (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])
+
+    return spanning_links(shapes, close)
 
 
 def tie_regions(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Ties of all regions of a partition sorted by region (columns region, shape, profile)."""
-    ties, region, shapes, profiles = set(), None, [], []
+    """Ties of all regions of a partition sorted by region (columns region, shape,
+    size, profile)."""
+    ties, region, held = set(), None, []
 
     def close_region():
-        if len(shapes) > 1:
-            ties.update(tie_profiles(np.array(shapes), np.frombuffer(b"".join(profiles), np.int32).reshape(-1, PIVOT_SETS).astype(np.int64), percent))
+        if len(held) > 1:
+            shapes, sizes, profiles = zip(*held)
+            counts = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PIVOT_SETS).astype(np.int32)
+            ties.update(tie_profiles(np.array(shapes), np.array(sizes), counts, percent))
 
     for batch in batches:
-        for key, shape, profile in zip(*(batch.column(i).to_pylist() for i in range(3))):
+        for key, *member in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if key != region:
                 close_region()
-                region, shapes, profiles = key, [], []
-            shapes.append(shape)
-            profiles.append(profile)
+                region, held = key, []
+            held.append(member)
     close_region()
     found = np.array(sorted(ties), np.int64).reshape(-1, 2)
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
-def overlaps(pivot: np.ndarray, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many shingles of ``pivot`` each of several concatenated sets has."""
-    at = np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)
-    return np.add.reduceat((pivot[at] == values).astype(np.int64), starts)
-
-
 def link_cell(shapes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every pair of the cell within the distance."""
-    radius, links = 1 - percent / 100, []
-    shapes, sizes = np.asarray(shapes, np.int64), np.array([len(s) for s in sets])
-    values = np.concatenate(sets) if len(sets) else np.empty(0, np.uint64)
-    while len(shapes) > 1:
-        n, rest = sizes[0], sizes[1:]
-        pivot, values = values[:n], values[n:]
-        shared = overlaps(pivot, values, np.concatenate(([0], np.cumsum(rest)[:-1])))
-        union = n + rest - shared
-        near = 100 * shared >= percent * union
-        links += [(int(shapes[0]), int(s)) for s in shapes[1:][near]]
-        shapes, sizes = shapes[1:], rest
-        if near.all():
-            break
-        distance = 1 - shared / union
-        stay = ~near | (distance >= distance[~near].min() - radius - 1e-9)
-        if not stay.all():
-            values = values[np.repeat(stay, sizes)]
-            shapes, sizes = shapes[stay], sizes[stay]
-    return links
+    if len(shapes) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), counts[shingle] > 1
+    number = np.cumsum(counts > 1) - 1
+    owner, shingle = owner[common], number[shingle[common]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, number[-1] + 1, SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(shingle, (first, first + SHINGLES_AT_ONCE))
+        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, number[-1] + 1 - first)), np.float32)
+        has[owner[a:b], shingle[a:b] - first] = 1
+        shared += has @ has.T
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        both = shared[i, others].astype(np.int64)
+        return 100 * both >= percent * (sizes[i] + sizes[others] - both)
+
+    return spanning_links(np.asarray(shapes, np.int64), near)
 
 
 def link_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -231,7 +237,8 @@ def assign_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
                     pivots = {cells[i]: shingle_sets([p.encode("utf-8", "surrogatepass") for p in chosen[i]])}
                 measured = []
                 for p in pivots[cells[i]]:
-                    shared = len(np.intersect1d(p, members, assume_unique=True))
+                    at = np.minimum(np.searchsorted(p, members), len(p) - 1)
+                    shared = int((p[at] == members).sum())
                     union = len(p) + len(members) - shared
                     measured.append((1 - shared / union, 100 * shared >= percent * union, set_fingerprint(p)))
                 reach = min(measured)[0] + 2 * radius + 1e-9
@@ -303,9 +310,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, cell_documen
     rows = made.where("bucket is null").select("doc_id", "n_shingles", "shape")
     packed = made.where("bucket is not null").repartition(parts, "bucket").select("payload")
     regions = packed.mapInArrow(shared_regions, "region long, members binary").groupBy("region").agg(F.first("members").alias("members"))
-    profiles = made.where("shape is not null").groupBy("shape").agg(F.first("profile").alias("profile"))
+    profiles = made.where("shape is not null").groupBy("shape").agg(F.first(F.struct("n_shingles", "profile")).alias("is"))
     placed = regions.mapInArrow(list_members, "region long, shape long").join(profiles, "shape")
-    placed = placed.select("region", "shape", "profile").repartition(parts, "region").sortWithinPartitions("region")
+    placed = placed.select("region", "shape", "is.n_shingles", "is.profile").repartition(parts, "region").sortWithinPartitions("region")
     near = connected_components(placed.mapInArrow(lambda b: tie_regions(b, percent), "a long, b long"), work, "ties")
     near = work.keep(near, "neighbourhoods")
 
