@@ -96,3 +96,10 @@ def test_backfill_from_landing_across_drifting_months(spark, tmp_path):
         ("2024-08", 1, 2.5), ("2024-08", 2, 2.5), ("2024-09", 1, None), ("2024-09", 2, None),
     ]
     assert sorted(r.airport_fee for r in got) == [0.0, 0.0, 1.75, 1.75]
+
+
+def test_a_missing_required_column_is_an_error(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_month(root, "2024-08", pa.float64(), "Airport_fee", drop=("PULocationID",))
+    with pytest.raises(ValueError, match="PULocationID"):
+        read_landed_months(spark, root, "yellow_tripdata", ["2024-08"], YELLOW_RAW_COLUMNS)

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import argparse
 import json
+import re
 import sys
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from .operators.filters import FULL
 from .operators.requests import validate_requests
 from .plans.context import Lake, Sources, ensure_checkpoint_dir
 
@@ -78,6 +80,8 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         from .plans.marts import build_marts
 
         trusted = spark.table(lake.qualified(lake.trusted_db, "yellow_tripdata"))
+        if args.month != FULL and not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", args.month):
+            raise SystemExit(f"--month must be 'full' or YYYY-MM, got {args.month!r}")
         report = build_marts(spark, trusted, lake, args.month, args.tables, mode=args.mode)
         written = {r.mart: r.n for r in report.groupBy("mart").agg(F.sum("n_rows").alias("n")).collect()}
         return {"job": "delivery", "month": args.month, "rows": written}

@@ -102,11 +102,6 @@ def base_licence(c: str | Column) -> Column:
     return F.upper(strip_ws(c))
 
 
-# Money is summed exactly as whole millionths of a dollar in a long: exact
-# for any amount stated to six decimals, and as cheap per row as a double sum.
-MONEY_UNITS_PER_DOLLAR = 1_000_000
-
-
 def _sql_of(c: str | Column) -> str:
     """SQL text of a column reference given by name."""
     if isinstance(c, str):
@@ -114,76 +109,23 @@ def _sql_of(c: str | Column) -> str:
     raise TypeError("money aggregates take a column name or SQL text via money_sum_sql")
 
 
-# The SQL below runs in Spark and, with ``engine="duckdb"``, in DuckDB.
-_UNIT = f"CAST({MONEY_UNITS_PER_DOLLAR} AS DOUBLE)"
-# Amounts at or beyond this magnitude (or NaN, infinite) are not unit-counted.
-_UNIT_LIMIT = "1e12"
-
-
-def _units(expr: str) -> str:
-    """SQL: ``expr`` as a whole number of millionths, rounded half up."""
-    return f"CAST(floor(({expr}) * {_UNIT} + 0.5) AS BIGINT)"
-
-
-def _uncountable(expr: str) -> str:
-    """SQL aggregate: true when some non-NULL value is NaN, infinite or huge."""
-    return f"max(NOT (abs({expr}) < {_UNIT_LIMIT}))"
-
-
-def _unit_sum(expr: str, engine: str) -> str:
-    """SQL aggregate: the exact sum of ``expr``'s units. In Spark ``try_sum``
-    gives NULL instead of wrapping if the long would overflow; DuckDB sums
-    longs into 128-bit integers and cannot overflow."""
-    fn = "sum" if engine == "duckdb" else "try_sum"
-    return f"{fn}({_units(expr)})"
-
-
-def _exact_or_double(expr: str, exact: str, fallback: str, engine: str) -> str:
-    overflow = "" if engine == "duckdb" else f" OR ({_unit_sum(expr, engine)} IS NULL AND count({expr}) > 0)"
-    return f"CASE WHEN {_uncountable(expr)}{overflow} THEN {fallback} ELSE {exact} END"
+def _rounded_money(total: str, places: int) -> str:
+    """SQL: a double total rounded half away from zero. The noise of adding
+    doubles lies far below a millionth and is removed first, so a true tie such
+    as 2.995 rounds up. What no decimal holds (NaN, infinite) is shown as it is."""
+    exact = f"CAST(round(TRY_CAST(round({total}, 6) AS DECIMAL(38, 6)), {places}) AS DOUBLE)"
+    return f"coalesce({exact}, {total})"
 
 
 def money_sum_sql(expr: str, places: int = 2) -> str:
     """SQL aggregate: sum of money expression ``expr`` rounded to ``places``,
-    half away from zero.
-
-    Amounts are added as exact whole millionths of a dollar in a long, so the
-    result does not depend on the order rows are added in and a true tie such
-    as 2.995 rounds up. When some value is NaN, infinite or huge, the double
-    sum is returned instead, so it shows in the result. An all-NULL column
-    sums to NULL.
-    """
-    per_place = MONEY_UNITS_PER_DOLLAR // 10**places
-    exact = f"round({_unit_sum(expr, 'spark')} / CAST({per_place} AS DOUBLE), 0) / CAST({10**places} AS DOUBLE)"
-    return _exact_or_double(expr, exact, f"round(sum({expr}), {places})", "spark")
+    half away from zero. An all-NULL column sums to NULL."""
+    return _rounded_money(f"sum({expr})", places)
 
 
 def money_avg_sql(expr: str, places: int = 2) -> str:
-    """SQL aggregate: mean of money expression ``expr`` rounded to ``places``,
-    half away from zero, from the exact unit sum divided once per group."""
-    total = f"CAST({_unit_sum(expr, 'spark')} AS DECIMAL(38, 0))"
-    exact = f"CAST(round({total} / count({_units(expr)}) / {MONEY_UNITS_PER_DOLLAR}, {places}) AS DOUBLE)"
-    return _exact_or_double(expr, exact, f"round(avg({expr}), {places})", "spark")
-
-
-def stable_sum_sql(expr: str, engine: str = "spark") -> str:
-    """SQL aggregate: the sum of ``expr`` as a double that does not depend on
-    the order rows are added in.
-
-    Values are added as whole millionths in a long (exact) and the total is
-    converted once; a NaN, infinite or huge value falls back to the plain sum.
-    Values are thereby taken to six decimals, far below any unit a trip report
-    shows.
-    """
-    exact = f"CAST({_unit_sum(expr, engine)} AS DOUBLE) / {_UNIT}"
-    return _exact_or_double(expr, exact, f"sum({expr})", engine)
-
-
-def stable_avg_sql(expr: str, engine: str = "spark") -> str:
-    """SQL aggregate: the mean of ``expr``, order-independent like
-    ``stable_sum_sql`` (one division of the exact unit sum by the count)."""
-    exact = f"CAST({_unit_sum(expr, engine)} AS DOUBLE) / (CAST(count({_units(expr)}) AS DOUBLE) * {_UNIT})"
-    return _exact_or_double(expr, exact, f"avg({expr})", engine)
+    """SQL aggregate: mean of money expression ``expr``, rounded likewise."""
+    return _rounded_money(f"avg({expr})", places)
 
 
 def money_sum(c: str, places: int = 2) -> Column:

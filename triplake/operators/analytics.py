@@ -20,8 +20,6 @@ from ..functions.columns import (
     money_sum_sql,
     period_from_file,
     seconds_between_sql,
-    stable_avg_sql,
-    stable_sum_sql,
     to_int,
 )
 from .conform import TRUSTED_ROWS_SQL
@@ -128,7 +126,7 @@ def zone_pair_flows(trusted: DataFrame) -> DataFrame:
     """Origin-destination matrix per month with the mean distance."""
     return trusted.groupBy(
         "partition_dt", "pickup_neighborhood", "pickup_zone", "dropoff_neighborhood", "dropoff_zone"
-    ).agg(_n(), F.expr(stable_avg_sql("trip_distance")).alias("avg_distance"))
+    ).agg(_n(), F.expr("avg(trip_distance)").alias("avg_distance"))
 
 
 def trips_by_weekday_hour(trusted: DataFrame) -> DataFrame:
@@ -179,7 +177,7 @@ def tip_rate_by_payment(trusted: DataFrame) -> DataFrame:
     """Mean tip as a percentage of the fare per month and payment type."""
     kept = trusted.where((F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
     return kept.groupBy("partition_dt", "payment_type").agg(
-        _n(), F.expr(stable_avg_sql("100 * tip_amount / fare_amount")).alias("avg_tip_pct")
+        _n(), F.expr("avg(100 * tip_amount / fare_amount)").alias("avg_tip_pct")
     )
 
 
@@ -187,7 +185,7 @@ def fare_per_mile_by_zone(trusted: DataFrame) -> DataFrame:
     """Fare per mile by pickup zone over all months."""
     kept = trusted.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     return kept.groupBy("pickup_neighborhood", "pickup_zone", "pickup_service_zone").agg(
-        _n(), F.expr(f"({stable_sum_sql('fare_amount')}) / ({stable_sum_sql('trip_distance')})").alias("fare_per_mile")
+        _n(), F.expr(f"(sum(fare_amount)) / (sum(trip_distance))").alias("fare_per_mile")
     )
 
 
@@ -195,7 +193,7 @@ def average_speed_by_hour(trusted: DataFrame) -> DataFrame:
     """Miles per hour per month and pickup hour: total distance over total time."""
     kept = positive_duration(trusted).where(F.col("trip_distance") > 0)
     seconds = seconds_between_sql("pickup_datetime", "dropoff_datetime")
-    mph = f"({stable_sum_sql('trip_distance')}) * 3600 / ({stable_sum_sql(seconds)})"
+    mph = f"(sum(trip_distance)) * 3600 / (sum({seconds}))"
     return kept.groupBy("partition_dt", F.hour("pickup_datetime").alias("hour")).agg(_n(), F.expr(mph).alias("avg_mph"))
 
 
@@ -310,7 +308,7 @@ FROM c LEFT JOIN c p
 
 ZONE_PAIR_FLOWS_SQL = _over_trusted(f"""
 SELECT partition_dt, pickup_neighborhood, pickup_zone, dropoff_neighborhood, dropoff_zone,
-       CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("trip_distance", "duckdb")} AS avg_distance
+       CAST(count(*) AS BIGINT) AS n_trips, avg(trip_distance) AS avg_distance
 FROM t GROUP BY ALL
 """)
 
@@ -342,20 +340,20 @@ WHERE rank <= 10
 """)
 
 TIP_RATE_BY_PAYMENT_SQL = _over_trusted(f"""
-SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, {stable_avg_sql("100 * tip_amount / fare_amount", "duckdb")} AS avg_tip_pct
+SELECT partition_dt, payment_type, CAST(count(*) AS BIGINT) AS n_trips, avg(100 * tip_amount / fare_amount) AS avg_tip_pct
 FROM t WHERE fare_amount > 0 AND tip_amount IS NOT NULL GROUP BY ALL
 """)
 
 FARE_PER_MILE_BY_ZONE_SQL = _over_trusted(f"""
 SELECT pickup_neighborhood, pickup_zone, pickup_service_zone, CAST(count(*) AS BIGINT) AS n_trips,
-       ({stable_sum_sql("fare_amount", "duckdb")}) / ({stable_sum_sql("trip_distance", "duckdb")}) AS fare_per_mile
+       (sum(fare_amount)) / (sum(trip_distance)) AS fare_per_mile
 FROM t WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY ALL
 """)
 
 AVERAGE_SPEED_BY_HOUR_SQL = _over_trusted(f"""
 SELECT partition_dt, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_trips,
-       ({stable_sum_sql("trip_distance", "duckdb")}) * 3600
-       / ({stable_sum_sql("date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0", "duckdb")}) AS avg_mph
+       (sum(trip_distance)) * 3600
+       / (sum(date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0)) AS avg_mph
 FROM t WHERE dropoff_datetime > pickup_datetime AND trip_distance > 0 GROUP BY ALL
 """)
 

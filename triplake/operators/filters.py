@@ -6,8 +6,6 @@ busy-time marts ignore the amount.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +27,8 @@ def scope_month(df: DataFrame, month: str = FULL) -> DataFrame:
     """One period, or every period when ``month`` is ``full``.
 
     The comparison is on the bare partition column, so a partitioned table is
-    pruned to that month's folder. An unknown month gives no rows.
+    pruned to that month's folder. A month that matches nothing gives no rows.
     """
     if month == FULL:
         return df
-    if not isinstance(month, str) or not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
-        raise ValueError(f"month must be 'full' or YYYY-MM, got {month!r}")
     return df.where(F.col("partition_dt") == month)

@@ -77,5 +77,5 @@ def pagerank(
         ).first()
         ranks = new.drop("_old")
         if change < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")

@@ -19,13 +19,17 @@ from pyspark.sql import types as T
 
 from ..functions.columns import last_segment, strip_ws
 
-# HTML comments, and script elements with their content.
-COMMENT_RE = r"(?s)<!--.*?-->"
-SCRIPT_RE = r"(?is)<script\b[^>]*>.*?</script\s*>"
-# An <a> start tag; quoted attribute values may hold '>'.
-ANCHOR_RE = r"""(?i)<a(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?>"""
-# The href attribute of a tag, double-, single- or un-quoted.
-HREF_RE = r"""(?i)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# HTML comments and script elements, whichever begins first; each hides what it holds.
+HIDDEN_RE = r"(?is)<!--.*?-->|<script\b[^>]*+>.*?</script\s*>"
+# An <a> start tag; quoted attribute values may hold '>'. Runs are possessive, so a
+# long tag needs no deep recursion.
+ANCHOR_RE = r"""(?i)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
+# The first href attribute of a tag, double-, single- or un-quoted, after whole other
+# attributes: what looks like one inside another's value is not one.
+HREF_RE = (
+    r"""(?i)^<a(?:[\s/]++(?!href\s*=)[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?|["'=])*+"""
+    r"""[\s/]*+href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+)
 
 
 @F.pandas_udf(T.StringType())
@@ -41,7 +45,7 @@ def extract_links(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Anchors inside comments or scripts are ignored; duplicates are kept and
     relative links are not resolved. ``keep`` names extra page columns to carry.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("html"), COMMENT_RE, ""), SCRIPT_RE, "")
+    cleaned = F.regexp_replace("html", HIDDEN_RE, "")
     tags = F.regexp_extract_all(cleaned, F.lit(ANCHOR_RE), 0)
     with_href = F.filter(tags, lambda t: t.rlike(HREF_RE))
     extra = keep or []
@@ -57,7 +61,7 @@ def period_link_pattern(trip_type: str, year: str, month: str | None = None) ->
     dataset name, nothing after ``.parquet`` but one optional whitespace
     character (Unicode). Arguments are matched literally."""
     m = r"\d{2}" if month is None else re.escape(month)
-    return rf"(?U)^.+{re.escape(trip_type)}_{re.escape(year)}-{m}\.parquet\s?$"
+    return rf"(?U)^.+{re.escape(trip_type)}_{re.escape(year)}-{m}\.parquet\s?\z"
 
 
 def select_period_links(links: DataFrame, trip_type: str, year: str, month: str | None = None) -> DataFrame:

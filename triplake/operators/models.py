@@ -110,17 +110,15 @@ def trip_duration_model(trusted: DataFrame) -> DataFrame:
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     rows = (
         positive_duration(trusted)
-        .where(F.col("trip_distance").between(0.01, 100))
         .select(
             _zone_key("pickup").alias("pu"),
             _zone_key("dropoff").alias("do"),
             F.hour("pickup_datetime").alias("hour"),
-            F.col("trip_distance").cast("double").alias("distance"),
+            F.coalesce(F.col("trip_distance").cast("double"), F.lit(0.0)).alias("distance"),
             minutes.alias("label"),
             "pickup_datetime",
             "total_amount",
         )
-        .where(F.col("label") <= 180)
     )
     train, test = _holdout(rows, ["pickup_datetime", "pu", "do", "distance", "total_amount"])
     mu = train.agg(F.avg("label")).first()[0]
@@ -176,20 +174,18 @@ def hourly_profiles(trusted: DataFrame) -> DataFrame:
 
 def zone_demand_clusters(trusted: DataFrame, k: int = 4, min_trips: int = 20) -> DataFrame:
     """Pickup zones grouped by the shape of their hourly demand (k-means on the
-    24 hourly shares). Zones with fewer than ``min_trips`` trips have no
-    reliable shape and get cluster NULL. One row per zone with its trip count
-    and cluster."""
+    24 hourly shares). The groups are learnt from zones with at least
+    ``min_trips`` trips, whose shape is reliable, or from all if fewer than ``k``
+    have that many; every zone is then assigned to one. One row per zone with its
+    trip count and cluster."""
     profiles = hourly_profiles(trusted)
     cols = [f"h{h:02d}" for h in range(24)]
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(profiles.where(F.col("n_trips") >= min_trips))
-    model = KMeans(k=k, seed=5, maxIter=50).fit(vectors)
-    assigned = model.transform(vectors).select(
+    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(profiles)
+    busy = vectors.where(F.col("n_trips") >= min_trips)
+    model = KMeans(k=k, seed=5, maxIter=50).fit(busy if busy.count() >= k else vectors)
+    return model.transform(vectors).select(
         "pickup_neighborhood", "pickup_zone", "n_trips", F.col("prediction").cast("int").alias("cluster")
     )
-    rare = profiles.where(F.col("n_trips") < min_trips).select(
-        "pickup_neighborhood", "pickup_zone", "n_trips", F.lit(None).cast("int").alias("cluster")
-    )
-    return assigned.unionByName(rare)
 
 
 def demand_forecast(trusted: DataFrame, history: int = 3) -> DataFrame:
@@ -206,11 +202,13 @@ def demand_forecast(trusted: DataFrame, history: int = 3) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
     month_ix = F.expr("year(to_date(concat(partition_dt, '-01'))) * 12 + month(to_date(concat(partition_dt, '-01')))")
     monthly = monthly.withColumn("_m", month_ix)
-    with_last = monthly.withColumn("_last", monthly.agg(F.max("_m")).scalar())
+    with_last = monthly.withColumn("_last", monthly.agg(F.max("_m")).scalar()).withColumn("_first", monthly.agg(F.min("_m")).scalar())
 
     def mean_of(lo, hi, alias):
         in_window = (F.col("_m") >= F.col("_last") + lo) & (F.col("_m") <= F.col("_last") + hi)
-        return (F.sum(F.when(in_window, F.col("n")).otherwise(0)) / F.lit(float(history))).alias(alias)
+        # a shorter history is averaged over the months there are
+        months = F.greatest(F.lit(1), F.least(F.lit(history), F.first("_last") + hi - F.first("_first") + 1))
+        return (F.sum(F.when(in_window, F.col("n")).otherwise(0)) / months).alias(alias)
 
     per_key = with_last.groupBy(*keys).agg(
         mean_of(-history + 1, 0, "forecast_trips"),

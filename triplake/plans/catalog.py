@@ -53,6 +53,25 @@ def record_load(spark: SparkSession, lake: Lake, table: str, mode: str, month: s
     stamped.write.mode("append").parquet(audit_path(lake))
 
 
+def replace_months(spark: SparkSession, ordered: DataFrame, name: str, months: list[str]) -> None:
+    """Overwrites exactly the months in ``ordered``, and empties those of ``months``
+    that it has no rows for."""
+    if months:
+        found = {r[0] for r in ordered.select(PARTITION_COLUMN).distinct().collect()}
+        columns = ordered.drop(PARTITION_COLUMN).columns
+        nothing = ", ".join(f"NULL AS `{c}`" for c in columns)
+        for month in sorted(set(months) - found):
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{month}') SELECT {nothing} WHERE false")
+    # inserting into a table follows the session's setting, not the writer's option
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        ordered.write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -61,6 +80,7 @@ def write_table(
     table: str,
     mode: str = "append",
     month: str | None = None,
+    months: list[str] | None = None,
 ) -> str:
     """Writes ``df`` to ``database.table`` partitioned by ``partition_dt``.
 
@@ -68,6 +88,10 @@ def write_table(
     the write: trusted rows are read from monthly files, so each task already
     holds few months and writes few files. Each finished write is recorded in
     the lake's load audit (``month`` names the single month written, if any).
+
+    ``replace`` overwrites the months that ``df`` holds and leaves all others as
+    they are; ``months`` names the months being loaded, so that one without rows
+    ends up empty.
     """
     name = lake.qualified(database, table)
     path = lake.table_path(database, table)
@@ -81,11 +105,7 @@ def write_table(
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{month}') SELECT * FROM `{view}`")
         spark.catalog.dropTempView(view)
     elif mode == "replace":
-        (
-            ordered.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(name)
-        )
+        replace_months(spark, ordered, name, months or [])
     else:
         raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
     record_load(spark, lake, table, mode, month)

@@ -62,8 +62,11 @@ def run_trip_peak_zones(spark: SparkSession, source_dir: str, month: str = FULL)
 
 
 def run_build_marts(spark: SparkSession, source_dir: str, month: str = FULL, tables: str | None = None) -> DataFrame:
-    trusted = Sources(spark, source_dir).trusted()
-    return build_marts(spark, trusted, Lake.isolated(spark, "marts"), month, tables)
+    """Loads the trusted table and builds the marts from what it stores."""
+    from .trusted import build_trusted_backfill
+
+    lake = Lake.isolated(spark, "marts")
+    return build_marts(spark, build_trusted_backfill(spark, source_dir, lake), lake, month, tables)
 
 
 def run_parameterised_sql(spark: SparkSession, source_dir: str, month: str = "2024-03") -> DataFrame:

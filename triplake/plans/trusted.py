@@ -86,7 +86,7 @@ def build_trusted_backfill_from_landing(
     raw = read_landed_months(spark, landing_root, "yellow_tripdata", months, YELLOW_RAW_COLUMNS)
     rows = trusted_trips(raw, Dimension(zones), YELLOW)
     ensure_layers(spark, lake)
-    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode)
+    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode, months=months)
     return spark.table(name).where(F.col("partition_dt").isin(months))
 
 

@@ -92,6 +92,10 @@ def read_landed_month(spark: SparkSession, root: str, trip_type: str, month: str
     return df.withColumn("source_file", F.lit(f"{trip_type}_{month}.parquet")).withColumn("partition_dt", F.lit(month))
 
 
+# Raw columns that older monthly files were published without.
+OPTIONAL_COLUMNS = {"airport_fee", "congestion_surcharge"}
+
+
 def read_landed_months(
     spark: SparkSession, root: str, trip_type: str, months: list[str], columns: list[str]
 ) -> DataFrame:
@@ -116,6 +120,8 @@ def read_landed_months(
         cols = []
         for c in columns:
             field = lower.get(c.lower())
+            if field is None and c.lower() not in OPTIONAL_COLUMNS:
+                raise ValueError(f"landed months {', '.join(group)} of {trip_type} have no column {c}")
             if field is None:
                 cols.append(F.lit(None).cast("double").alias(c))
             elif field.dataType.typeName() in ("integer", "long", "short", "byte", "float", "double", "decimal"):
