@@ -21,9 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    classes = jaccard.near_duplicate_classes(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, rows without an id last.
+
+    Ids may be missing or repeated, so each row is written with a key of its own first.
+    """
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("document"))
+    keyed = Workspace(spark, "keyed-documents").keep(keyed, "rows")
+    ids = keyed.select("key", F.col("document.doc_id").alias("doc_id"))
+    classes = jaccard.near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "document.text"))
+    classes = classes.select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = ids.join(classes, "key").groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
