@@ -120,6 +120,30 @@ def test_dedupe_keeps_one_copy_per_file(spark, tmp_path):
     assert expected.count() == 7
 
 
+def test_dedupe_removes_repeats_that_arrive_in_another_batch(spark, tmp_path):
+    watched = str(tmp_path / "in")
+    paths = jobs.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"))
+    rows = month_rows()
+    no_month = trip(file="trips.parquet", passengers=None)
+    write_file(spark, watched, "part1-" + JAN, rows[JAN][:1] + rows[FEB][3:] + [no_month])
+    jobs.stream_dedupe(spark, jobs.file_stream(spark, watched, schema(spark)), paths)
+    write_file(spark, watched, "part2-" + JAN, rows[JAN][1:] + rows[FEB] + [no_month])
+    got = jobs.stream_dedupe(spark, jobs.file_stream(spark, watched, schema(spark)), paths)
+    expected = raw(spark, rows[JAN] + rows[FEB] + [no_month]).dropDuplicates()
+    assert_same_rows(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_quality_keeps_all_rows_of_a_month_without_a_given_store(spark, zones, tmp_path):
+    watched = str(tmp_path / "in")
+    rows = month_rows()[JAN]
+    paths = jobs.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "quality"))
+    for part in (rows[:2], rows[2:]):
+        write_file(spark, watched, f"part{len(os.listdir(watched)) if os.path.isdir(watched) else 0}-" + JAN, part)
+        got = jobs.stream_quality_by_file(spark, jobs.file_stream(spark, watched, schema(spark)), zones, paths)
+    expected = evaluate(trusted_trips(raw(spark, rows), zones, YELLOW), by=["partition_dt"])
+    assert_same_rows(rows_of(got), rows_of(expected.select(*got.columns)))
+
+
 def test_quality_and_marts_per_arriving_file_equal_batch(spark, zones, tmp_path):
     watched = str(tmp_path / "in")
     rows = month_rows()

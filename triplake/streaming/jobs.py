@@ -3,9 +3,9 @@
 Each job reads the folder with Structured Streaming's file source, which
 records the files it has taken in its checkpoint: a restart resumes after the
 last committed micro-batch, and a file arriving again under the same name is
-not read again. ``maxFilesPerTrigger`` bounds a micro-batch; a file is never
-split across micro-batches, so every row of a monthly file (and every copy of
-a repeated row, which shares the file name) is seen by the same batch.
+not read again. ``maxFilesPerTrigger`` bounds a micro-batch. A month may arrive
+as several files in different micro-batches, so jobs whose result depends on a
+whole month also read what earlier batches have stored for it.
 
 Sinks are exactly-once:
 
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import clock_as_utc_instant, hour_start, period_from_file, utc_instant_as_clock
 from ..operators.conform import trusted_trips
@@ -168,16 +168,25 @@ def stream_trusted_load(spark: SparkSession, stream: DataFrame, zones: Dimension
 def stream_dedupe(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Loads each distinct raw row once.
 
-    Rows are equal only if their ``source_file`` is, and a file lies wholly
-    in one micro-batch, so removing repeats inside each batch is exact and
-    needs no state across batches. Each batch overwrites its own folder.
+    Equal rows share their ``source_file`` and so its month, but may arrive in
+    different batches. Each batch therefore leaves out the rows that earlier
+    batches have stored for the months it touches. It overwrites its own folder
+    and reads only those of earlier batches, so a replay changes nothing.
     """
+    month = F.coalesce(period_from_file(), F.lit("none"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates().write.mode("overwrite").parquet(f"{paths.output}/batch={batch_id}")
+        rows = batch.withColumn("file_month", month)
+        fresh = rows.dropDuplicates()
+        if batch_id:
+            touched = [r.file_month for r in rows.select("file_month").distinct().collect()]
+            stored = spark.read.schema(StructType([*rows.schema, StructField("batch", LongType())])).parquet(paths.output)
+            stored = stored.where((F.col("batch") < batch_id) & F.col("file_month").isin(touched))
+            fresh = rows.subtract(stored.select(*rows.columns))
+        fresh.write.mode("overwrite").partitionBy("file_month").parquet(f"{paths.output}/batch={batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), paths.checkpoint)
-    return spark.read.parquet(paths.output).drop("batch")
+    return spark.read.parquet(paths.output).drop("batch", "file_month")
 
 
 # Quality per arriving file.
@@ -185,23 +194,21 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, paths: StreamPaths) ->
 def stream_quality_by_file(
     spark: SparkSession, stream: DataFrame, zones: Dimension, paths: StreamPaths, trusted_path: str | None = None
 ) -> DataFrame:
-    """Writes both rulesets' report for each period as its file arrives.
-
-    When each period comes from one file, the report of a batch, grouped by
-    period, is final for those periods and replaces their partitions. With
-    ``trusted_path`` the batch's trusted rows are also kept there (one folder
-    per batch) and each touched period is re-evaluated over all rows stored
-    for it, so the report stays exact when a period arrives as several files
-    in different batches. A finished file is never read again after a restart.
+    """Writes both rulesets' report for each period as its files arrive.
+
+    The batch's trusted rows are kept under ``trusted_path`` (one folder per
+    batch; beside the output if not given) and each touched period is evaluated
+    over all rows stored for it, so the report stays exact when a period arrives
+    as several files in different batches. A finished file is never read again
+    after a restart.
     """
+    trusted_path = trusted_path or f"{paths.output}-trusted"
     report_cols = ["partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if trusted_path is not None:
-            batch.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
-            touched = batch.select("partition_dt").distinct()
-            rows = spark.read.parquet(trusted_path).drop("batch").join(touched, "partition_dt", "left_semi")
+        batch.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
+        touched = batch.select("partition_dt").distinct()
+        rows = spark.read.parquet(trusted_path).drop("batch").join(touched, "partition_dt", "left_semi")
         report = evaluate(rows, by=["partition_dt"]).select(*report_cols)
         (
             report.write.mode("overwrite")
