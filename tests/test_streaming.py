@@ -107,6 +107,17 @@ def test_watermark_drops_rows_later_than_the_bound(spark, tmp_path):
     assert dt.datetime(2024, 2, 2, 7) not in got  # still open when the stream stopped
 
 
+def test_watermark_counts_rows_ahead_of_their_file(spark, tmp_path):
+    watched = str(tmp_path / "in")
+    paths = jobs.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"))
+    ahead = [dt.datetime(2024, 3, 9, 8, 5), dt.datetime(2024, 3, 9, 8, 50), dt.datetime(2031, 1, 1)]
+    write_file(spark, watched, JAN, month_rows()[JAN] + [trip(file=JAN, pickup=t) for t in ahead])
+    got = {r.window_start: r for r in jobs.stream_watermarked_hourly(spark, jobs.file_stream(spark, watched, schema(spark)), paths).collect()}
+    assert got[dt.datetime(2024, 3, 9, 8)].n_trips == 2 and got[dt.datetime(2031, 1, 1)].n_trips == 1
+    assert got[dt.datetime(2024, 3, 9, 8)].window_end == dt.datetime(2024, 3, 9, 9)
+    assert got[dt.datetime(2024, 1, 5, 9)].n_trips == 2  # closed by the file's own rows
+
+
 def test_dedupe_keeps_one_copy_per_file(spark, tmp_path):
     watched = str(tmp_path / "in")
     paths = jobs.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -110,22 +110,27 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 # Hourly pickups that close after a lateness bound.
 
+def ahead_of_file(lateness: str) -> Column:
+    """Whether a pickup is later than its file's month plus the lateness, or the file
+    names no month. Such a time may be corrupt and must not move the watermark."""
+    clock = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
+    period_end = F.add_months(F.to_date(F.concat(period_from_file(), F.lit("-01"))), 1).cast("timestamp_ntz")
+    return F.coalesce(clock >= period_end + F.expr(f"INTERVAL {lateness}"), F.lit(True))
+
+
 def watermarked_hourly_pickups(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Pickups per clock-hour window, emitted once the watermark (latest pickup
     seen minus ``lateness``) passes the window's end; rows older than the
     watermark when they arrive are dropped.
 
-    Rows stamped after the end of their own file's month plus the lateness
-    are corrupt times (a file cannot hold trips from its future) and would
-    drag the watermark forward; they are left out of the windows.
+    Rows ``ahead_of_file`` would drag the watermark forward and are counted
+    apart by ``stream_watermarked_hourly``.
     """
-    clock = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
     ts = clock_as_utc_instant("tpep_pickup_datetime")
-    period_end = F.add_months(F.to_date(F.concat(period_from_file(), F.lit("-01"))), 1).cast("timestamp_ntz")
-    plausible = clock < period_end + F.expr(f"INTERVAL {lateness}")
     return (
-        stream.select(ts.alias("pickup"), plausible.alias("_ok"))
-        .where(F.col("pickup").isNotNull() & F.col("_ok"))
+        stream.where(~ahead_of_file(lateness))
+        .select(ts.alias("pickup"))
+        .where(F.col("pickup").isNotNull())
         .withWatermark("pickup", lateness)
         .groupBy(F.window("pickup", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_trips"))
@@ -138,7 +143,11 @@ def watermarked_hourly_pickups(stream: DataFrame, lateness: str = "2 hours") ->
 
 
 def stream_watermarked_hourly(spark: SparkSession, stream: DataFrame, paths: StreamPaths, lateness: str = "2 hours") -> DataFrame:
-    """Appends each closed hour window once to Spark's Parquet sink."""
+    """Appends each closed hour window once to Spark's Parquet sink.
+
+    Rows ``ahead_of_file`` are counted by hour in a side output, which needs no
+    watermark, and added to the result; only rows behind the watermark are dropped.
+    """
     writer = (
         watermarked_hourly_pickups(stream, lateness)
         .writeStream.outputMode("append")
@@ -146,7 +155,11 @@ def stream_watermarked_hourly(spark: SparkSession, stream: DataFrame, paths: Str
         .option("path", paths.output)
     )
     run_until_caught_up(writer, paths.checkpoint)
-    return spark.read.parquet(paths.output)
+    side = StreamPaths(f"{paths.checkpoint}-ahead", f"{paths.output}-ahead")
+    ahead = stream_hourly_pickups(spark, stream.where(ahead_of_file(lateness)), side)
+    ahead = ahead.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_trips")
+    windows = spark.read.parquet(paths.output).unionByName(ahead)
+    return windows.groupBy("window_start", "window_end").agg(F.sum("n_trips").alias("n_trips"))
 
 
 # Trusted load.
