@@ -147,6 +147,22 @@ def test_toxicity_is_learnt(spark):
     assert np.mean([(s >= 0.3) == (i % 3 == 0) for i, s in scores.items()]) > 0.95
 
 
+def test_toxic_phrases_of_ordinary_words_are_learnt(spark):
+    # made-up phrases stand for insults; their words are as common in ordinary texts
+    rng = random.Random(4)
+    rows = []
+    for i in range(900):
+        toxic = i % 3 == 0
+        words = [f"plain{rng.randrange(300)}" for _ in range(60)]
+        pairs = [(f"first{k}word", f"second{k}word") for k in rng.sample(range(20), 3)]
+        words += [w for a, b in pairs for w in ((a, b) if toxic else (b, "between", a, "after"))]
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text").where("doc_id < 600"), table.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, model).where("doc_id >= 600").collect()}
+    assert np.mean([(s >= 0.3) == (i % 3 == 0) for i, s in scores.items()]) > 0.95
+
+
 def test_archive_records_are_linked(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", "<title>T&amp;t</title><script>no</script><p>One<p>two"), (2, None, None)], "page_id long, url string, html string")
     rows = archive.derive_records(pages).collect()
