@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import re
@@ -11,11 +12,13 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
 from triplake.operators import landed as ld
 from triplake.operators import links as lk
 from triplake.plans import ingest as ig
+from triplake.plans.context import Sources
 
 
 class _Anchors(HTMLParser):
@@ -144,8 +147,9 @@ def test_ingest_manifest_takes_latest_page_and_last_anchor(spark, sf001):
                 if key not in best or rank > best[key][0]:
                     best[key] = (rank, url, p["page_id"])
     expected = [(k, v[1], v[2]) for k, v in best.items()]
-    assert_same_rows(rows_of(ig.run_ingest_trip_files(spark, sf001)), expected)
-    assert ig.run_ingest_trip_files(spark, sf001, year="1800").count() == 0
+    listed = Sources(spark, sf001).table("listing_pages")
+    assert_same_rows(rows_of(ig.trip_file_manifest(listed, "yellow_tripdata", "2024")), expected)
+    assert ig.trip_file_manifest(listed, "yellow_tripdata", "1800").count() == 0
 
 
 def test_land_files_copies_bytes_and_resume_skips_landed(spark, tmp_path):
@@ -159,7 +163,7 @@ def test_land_files_copies_bytes_and_resume_skips_landed(spark, tmp_path):
         payload[f"yellow_tripdata/2024-{m}.parquet"] = data
     html = "".join(f'<a href="file://{src}/yellow_tripdata_2024-{m}.parquet">{m}</a>' for m in ("01", "02"))
     pages = spark.createDataFrame(
-        [(1, html, __import__("datetime").datetime(2024, 5, 1))], "page_id bigint, html string, fetched_at timestamp_ntz"
+        [(1, html, dt.datetime(2024, 5, 1))], "page_id bigint, html string, fetched_at timestamp_ntz"
     )
     root = str(tmp_path / "landing")
     manifest = ig.ingest_trip_files(spark, pages, "yellow_tripdata", "2024", None, root)
@@ -172,13 +176,42 @@ def test_land_files_copies_bytes_and_resume_skips_landed(spark, tmp_path):
     done = {r.key for r in ig.landed_keys(spark, root).collect()}
     assert done == {"yellow_tripdata/2024-01.parquet", "yellow_tripdata/2024-02.parquet"}
     bad = spark.createDataFrame(
-        [(2, f'<a href="file://{src}/missing_yellow_tripdata_2024-09.parquet">x</a>', __import__("datetime").datetime(2024, 6, 1))],
+        [(2, f'<a href="file://{src}/missing_yellow_tripdata_2024-09.parquet">x</a>', dt.datetime(2024, 6, 1))],
         "page_id bigint, html string, fetched_at timestamp_ntz",
     )
     with pytest.raises(Exception):
         ig.ingest_trip_files(spark, bad, "yellow_tripdata", "2024", None, root)
 
 
+def test_catch_up_lands_only_what_the_lake_lacks(spark, tmp_path):
+    names = ["yellow_tripdata_2024-01", "green_tripdata_2019-12", "fhvhv_tripdata_2024-02", "fhv_tripdata_2024-03"]
+    links = [f"file://{tmp_path}/{n}.parquet" for n in names]
+    # Made-up page: upper-case tags, a character reference, a repeated link, one in a comment.
+    html = f"""<A HREF='{links[0]}'>x</A> <a href="{links[1].replace("/", "&#47;")} ">x</a><a href={links[2]}>x</a>
+      <a href="{links[2]}">x</a><a href="{links[3]}">x</a><!-- <a href="file:///yellow_tripdata_2020-01.parquet">x</a> -->"""
+    pages = spark.createDataFrame([(1, html, dt.datetime(2024, 5, 1))], "page_id long, html string, fetched_at timestamp_ntz")
+    held = spark.createDataFrame([("fhv_tripdata_2024-03.parquet",)], "source_file string")
+    for name in names[:2]:
+        (tmp_path / f"{name}.parquet").write_bytes(name.encode() * 1000)
+    root = str(tmp_path / "landing")
+    with pytest.raises(Exception, match="fhvhv_tripdata_2024-02"):
+        ig.catch_up_ingestion(spark, pages, held, root)
+    landed = {r.key for r in ig.landed_keys(spark, root).collect()}
+    (tmp_path / f"{names[2]}.parquet").write_bytes(b"late")
+    rest = {r.key: r for r in ig.catch_up_ingestion(spark, pages, held, root).collect()}
+    wanted = {"yellow_tripdata/2024-01.parquet", "green_tripdata/2019-12.parquet", "fhvhv_tripdata/2024-02.parquet"}
+    assert set(rest) == wanted - landed and rest["fhvhv_tripdata/2024-02.parquet"].url == links[2]
+    assert (tmp_path / "landing/green_tripdata/2019-12.parquet").read_bytes() == names[1].encode() * 1000
+    assert ig.catch_up_ingestion(spark, pages, held, root).count() == 0
+
+
+def test_landing_is_spread_over_tasks(spark, tmp_path):
+    rows = [(f"k/{i}", f"file://{tmp_path}/source") for i in range(12)]
+    (tmp_path / "source").write_bytes(os.urandom(100))
+    receipts = ig.land_files(spark.createDataFrame(rows, "key string, url string"), str(tmp_path / "landing"))
+    assert receipts.select(F.spark_partition_id().alias("p")).distinct().count() > 4
+
+
 def _csv_rows(content: bytes) -> list[dict]:
     text = content.decode("utf-8").lstrip("﻿")
     reader = csv.reader(io.StringIO(text, newline=""))

@@ -79,9 +79,9 @@ def filter_links(links: DataFrame, suffix: str = ".parquet", contains: str = "ye
     return links.where(href.endswith(suffix)).where(href.contains(contains))
 
 
-def landing_keys(selected: DataFrame, trip_type: str) -> DataFrame:
+def landing_keys(selected: DataFrame, trip_type: str, keep: list[str] | None = None) -> DataFrame:
     """File name, period file name and landing key of each selected link:
-    ``{trip_type}/{text after the file name's last '_'}``."""
+    ``{trip_type}/{text after the file name's last '_'}``. ``keep`` names extra columns to carry."""
     file_name = last_segment("url", "/")
     period = last_segment(file_name, "_")
     return selected.select(
@@ -91,6 +91,7 @@ def landing_keys(selected: DataFrame, trip_type: str) -> DataFrame:
         file_name.alias("file_name"),
         period.alias("period"),
         F.concat(F.lit(trip_type), F.lit("/"), period).alias("key"),
+        *(keep or []),
     )
 
 
@@ -112,6 +113,23 @@ def latest_link_per_key(keyed: DataFrame) -> DataFrame:
     ).select("key", F.col("_w.url").alias("url"), F.col("_w.page_id").alias("page_id"))
 
 
+def offered_files(links: DataFrame, trip_types: list[str]) -> DataFrame:
+    """Every monthly file of the datasets that ``links`` (with ``fetched_at``) offer: key,
+    dataset, period, and the url and page of the latest offer."""
+    names = "|".join(re.escape(t) for t in trip_types)
+    pattern = rf"(?U)^.+({names})_([0-9]{{4}}-[0-9]{{2}})\.parquet\s?\z"
+    offers = links.where(F.col("href").rlike(pattern)).select(
+        F.regexp_extract("href", pattern, 1).alias("trip_type"),
+        F.regexp_extract("href", pattern, 2).alias("period"),
+        strip_ws("href").alias("url"),
+        "page_id",
+        F.struct("fetched_at", "page_id", "pos").alias("order"),
+    )
+    latest = offers.groupBy("trip_type", "period").agg(F.max_by(F.struct("url", "page_id"), "order").alias("latest"))
+    key = F.concat("trip_type", F.lit("/"), "period", F.lit(".parquet"))
+    return latest.select(key.alias("key"), "trip_type", "period", "latest.url", "latest.page_id")
+
+
 # Listing links that offer a family's monthly file: family and YYYY-MM.
 OFFER_RE = r"^.+/(yellow|green|fhv|fhvhv)_tripdata_(\d{4}-\d{2})\.parquet$"
 

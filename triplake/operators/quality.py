@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TRUSTED_NAMES
@@ -124,6 +124,26 @@ def evaluate(df: DataFrame, rulesets: list[str] | None = None, by: list[str] | N
     return counted.select(*keys, F.inline(report)).select(*keys, *REPORT_COLUMNS)
 
 
+def _all_rules() -> list[tuple[str, Rule]]:
+    return [(name, rule) for name, rules in RULESETS.items() for rule in rules]
+
+
+def observed_counts() -> list[Column]:
+    """The counts behind both rulesets, for ``DataFrame.observe``: they are taken while the
+    rows pass by on their way to a table."""
+    return _count_columns(_all_rules())[0]
+
+
+def observed_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The report of ``evaluate`` from observed counts; nothing was evaluated where no row
+    passed by."""
+    rows = []
+    for i, (ruleset, rule) in enumerate(_all_rules()):
+        evaluated, failed = counts.get(f"_e{i}") or 0, counts.get(f"_f{i}") or 0
+        rows.append((ruleset, rule.name, rule.column, evaluated, failed, failed == 0))
+    return spark.createDataFrame(rows, "ruleset string, rule string, column string, n_evaluated long, n_failed long, passed boolean")
+
+
 def failed_rules(rules: list[Rule] = ANOMALIES) -> Column:
     """Array of the columns whose rule a row breaks, sorted ascending."""
     flags = [F.when(r.scope & r.failed, F.lit(r.column)) for r in rules]

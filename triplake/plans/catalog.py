@@ -11,7 +11,9 @@ session catalog. Two write modes exist:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .context import Lake
@@ -53,23 +55,28 @@ def record_load(spark: SparkSession, lake: Lake, table: str, mode: str, month: s
     stamped.write.mode("append").parquet(audit_path(lake))
 
 
+def clear_months(spark: SparkSession, name: str, months: Iterable[str]) -> None:
+    """Empties months of a table."""
+    columns = [c for c in spark.table(name).columns if c != PARTITION_COLUMN]
+    nothing = ", ".join(f"NULL AS `{c}`" for c in columns)
+    for month in sorted(months):
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{month}') SELECT {nothing} WHERE false")
+
+
 def replace_months(spark: SparkSession, ordered: DataFrame, name: str, months: list[str]) -> None:
     """Overwrites exactly the months in ``ordered``, and empties those of ``months``
-    that it has no rows for."""
-    if months:
-        found = {r[0] for r in ordered.select(PARTITION_COLUMN).distinct().collect()}
-        columns = ordered.drop(PARTITION_COLUMN).columns
-        nothing = ", ".join(f"NULL AS `{c}`" for c in columns)
-        for month in sorted(set(months) - found):
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = '{month}') SELECT {nothing} WHERE false")
+    that it has no rows for. The months it has are observed while it is written."""
+    seen = Observation()
     # inserting into a table follows the session's setting, not the writer's option
     setting = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "dynamic")
     try:
-        ordered.write.mode("overwrite").insertInto(name)
+        ordered.observe(seen, F.collect_set(PARTITION_COLUMN).alias("months")).write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(setting, before)
+    if months:
+        clear_months(spark, name, set(months) - set(seen.get.get("months") or []))
 
 
 def write_table(

@@ -3,12 +3,15 @@ layer, zone lookups, and job request checks."""
 
 from __future__ import annotations
 
+from typing import BinaryIO
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import landed as ld
 from ..operators import links as lk
 from ..operators import requests as rq
+from ..schemas import TRIP_DATASETS
 from .catalog import ensure_layers
 from .context import Lake, Sources, ensure_checkpoint_dir
 
@@ -55,79 +58,103 @@ def trip_file_manifest(pages: DataFrame, trip_type: str, year: str, month: str |
     """The trip files to land: one row per key with the url and page it comes
     from. No matching link gives an empty manifest, not an error."""
     selected = lk.select_period_links(lk.extract_links(pages, ["fetched_at"]), trip_type, year, month)
-    keyed = lk.landing_keys(selected, trip_type).join(
-        selected.select("page_id", "pos", "fetched_at"), ["page_id", "pos"]
-    )
-    return lk.latest_link_per_key(keyed)
+    return lk.latest_link_per_key(lk.landing_keys(selected, trip_type, ["fetched_at"]))
 
 
-def fetch_url(url: str, timeout: float = 60.0) -> bytes:
-    """The bytes at ``url`` (http, https or file); any failure raises."""
+def open_url(url: str, timeout: float = 60.0) -> BinaryIO:
+    """A stream of the bytes at ``url``: http, https, or anything that storage is reached by;
+    any failure raises."""
     from urllib.request import Request, urlopen
 
-    with urlopen(Request(url, headers={"User-Agent": "triplake"}), timeout=timeout) as resp:
-        status = getattr(resp, "status", 200)
-        if status is not None and status >= 400:
-            raise OSError(f"fetch of {url} failed with status {status}")
-        return resp.read()
+    if not url.startswith(("http://", "https://", "file://")):
+        from pyarrow import fs
+
+        filesystem, path = fs.FileSystem.from_uri(url)
+        return filesystem.open_input_stream(path)
+    return urlopen(Request(url, headers={"User-Agent": "triplake"}), timeout=timeout)
+
+
+# Tasks that fetch files. Their number is fixed, so Spark doesn't merge them however small
+# the manifest is.
+LANDING_TASKS = 32
 
 
-def land_files(manifest: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
-    """Fetches each manifest url on the executors and writes its bytes unchanged
-    at ``root/key``; returns (``key``, ``url``, ``n_bytes``) receipts.
+def land_files(manifest: DataFrame, root: str, tasks: int = LANDING_TASKS, mirror: str | None = None) -> DataFrame:
+    """Fetches each manifest url on the executors and copies its bytes unchanged to
+    ``root/key``; returns (``key``, ``url``, ``n_bytes``) receipts.
 
-    Keys are unique in the manifest, so tasks never race on an object; a failed
-    fetch fails its task and so the run, and a retry rewrites the same object
-    through a fresh temporary name.
+    With a ``mirror``, a folder or address that holds the files under their published names,
+    they are fetched from there. Keys are unique in the manifest, so tasks never race on an
+    object; a failed fetch fails its task and so the run, and a retry rewrites the same
+    object through a fresh temporary name.
     """
     import pandas as pd
 
     def land(batches):
         for pdf in batches:
-            sizes = [ld.write_object(root, k, fetch_url(u)) for k, u in zip(pdf["key"], pdf["url"])]
+            sizes = []
+            for key, url in zip(pdf["key"], pdf["url"]):
+                with open_url(f"{mirror.rstrip('/')}/{url.rsplit('/', 1)[-1]}" if mirror else url) as source:
+                    sizes.append(ld.write_stream(root, key, source))
             yield pd.DataFrame({"key": pdf["key"], "url": pdf["url"], "n_bytes": sizes})
 
-    spread = manifest.repartition(partitions, "key") if partitions else manifest
-    return spread.select("key", "url").mapInPandas(land, "key string, url string, n_bytes bigint")
+    return manifest.select("key", "url").repartition(tasks, "key").mapInPandas(land, "key string, url string, n_bytes bigint")
+
+
+def receipts_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_receipts"
 
 
 def ingest_trip_files(
-    spark: SparkSession, pages: DataFrame, trip_type: str, year: str, month: str | None, root: str | None
+    spark: SparkSession, pages: DataFrame, trip_type: str, year: str, month: str | None, root: str, mirror: str | None = None
 ) -> DataFrame:
-    """Lands the requested monthly files found on ``pages`` under ``root``
-    (when given) and returns the manifest of what was landed."""
-    manifest = trip_file_manifest(pages, trip_type, year, month)
-    if root is not None:
-        land_files(manifest, root).write.format("noop").mode("overwrite").save()
+    """Lands the requested monthly files found on ``pages`` under ``root`` and returns the
+    manifest of what was landed."""
+    ensure_checkpoint_dir(spark)
+    manifest = trip_file_manifest(pages, trip_type, year, month).checkpoint()
+    land_files(manifest, root, mirror=mirror).write.mode("append").parquet(receipts_path(root))
     return manifest
 
 
-def run_ingest_trip_files(
-    spark: SparkSession, source_dir: str, trip_type: str = "yellow_tripdata", year: str = "2024", month: str | None = None
+def resume_trip_ingestion(
+    spark: SparkSession, pages: DataFrame, trip_type: str, year: str, root: str, mirror: str | None = None
 ) -> DataFrame:
-    """The landing manifest only: fetching the listed urls needs the
-    publisher's site, so nothing is fetched here."""
-    return trip_file_manifest(_pages(spark, source_dir), trip_type, year, month)
+    """Finishes a trip ingestion that was interrupted: lands the files that are not yet under
+    ``root``. Returns the whole manifest; ``landed`` tells what was there before."""
+    ensure_checkpoint_dir(spark)
+    done = landed_keys(spark, root)
+    manifest = trip_file_manifest(pages, trip_type, year).join(done, "key", "left")
+    manifest = manifest.select("key", "url", "page_id", F.coalesce("landed", F.lit(False)).alias("landed")).checkpoint()
+    land_files(manifest.where("not landed"), root, mirror=mirror).write.mode("append").parquet(receipts_path(root))
+    return manifest
 
 
-def run_resume_trip_ingestion(
-    spark: SparkSession, source_dir: str, trip_type: str = "yellow_tripdata", year: str = "2024", landed_root: str | None = None
-) -> DataFrame:
-    """The part of a trip ingestion still to do after an interruption: manifest
-    entries whose key is not yet landed under ``landed_root``, with a ``landed``
-    flag for every key."""
-    manifest = trip_file_manifest(_pages(spark, source_dir), trip_type, year, None)
-    if landed_root is None:
-        landed_root = Lake.isolated(spark, "landing").root
-    done = landed_keys(spark, landed_root)
-    return manifest.join(done, "key", "left").select(
-        "key", "url", "page_id", F.coalesce(F.col("landed"), F.lit(False)).alias("landed")
-    )
+def catch_up_ingestion(spark: SparkSession, pages: DataFrame, held: DataFrame, root: str, mirror: str | None = None) -> DataFrame:
+    """Lands every monthly file that the pages offer and the lake lacks, and returns them.
+
+    ``held`` (``source_file``) names the files whose trips the lake has. A file already under
+    ``root`` isn't fetched again, so a run after a failed fetch lands only the rest. Each
+    landed file leaves a receipt.
+    """
+    ensure_checkpoint_dir(spark)
+    offered = lk.offered_files(lk.extract_links(pages, ["fetched_at"]), TRIP_DATASETS)
+    name = F.concat("trip_type", F.lit("_"), "period", F.lit(".parquet"))
+    missing = offered.withColumn("source_file", name).join(held.select("source_file").distinct(), "source_file", "left_anti")
+    missing = missing.drop("source_file").join(landed_keys(spark, root), "key", "left_anti").checkpoint()
+    land_files(missing, root, mirror=mirror).write.mode("append").parquet(receipts_path(root))
+    return missing
+
+
+def held_files(sources: Sources) -> DataFrame:
+    """The monthly files whose trips are in the source tables."""
+    yellow, green, fhv = (sources.family(f).select("source_file").distinct() for f in ("yellow", "green", "fhv"))
+    return yellow.union(green).union(fhv)
 
 
 def landed_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys of the objects already under ``root`` (temporary names excluded),
-    listed with Spark's binary file source; only paths are read, never bytes."""
+    listed with Spark's binary file source; only paths are read, never bytes. An empty
+    object isn't listed, so it is fetched again."""
     from urllib.parse import urlparse
 
     from pyarrow import fs

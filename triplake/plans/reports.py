@@ -10,6 +10,7 @@ from ..operators import estimates as es
 from ..operators import graph as gr
 from ..operators import models as ml
 from ..operators import reports as rp
+from ..operators.concurrency import peak_concurrent_trips
 from .context import Sources, ensure_checkpoint_dir
 
 FAMILIES = ("yellow", "green", "fhv")
@@ -57,6 +58,11 @@ def run_void_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.void_trips(Sources(spark, source_dir).family("yellow"))
 
 
+def run_peak_concurrent_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return peak_concurrent_trips(_trusted(spark, source_dir))
+
+
 def run_zone_dimension_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.zone_problems(Sources(spark, source_dir).table("taxi_zones"))
 
