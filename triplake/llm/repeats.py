@@ -29,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ ANCHOR = 8
 SHARD_STRETCHES = 1000
 
 MEMBER_BITS = 28
+CHANGED_BITS = 26
 
 
 def find_stretches(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,8 +233,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     new = find_new(firsts, work, window, most).withColumn("new", F.lit(True))
     windows = (F.size(F.split("words", " ")) - (window - 1)).cast("long")
     marks = listed.select("id", "tag", "start", windows.alias("n"), F.lit(False).alias("new")).union(new)
-    marks = marks.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "n", "new")).alias("marks"))
-    marks = marks.where(F.exists("marks", lambda m: ~m["new"]))
+    known = F.sum(F.when(F.col("new"), -F.col("n")).otherwise(F.col("n")))
+    marks = marks.groupBy("id", "tag").agg(known.alias("known"), F.collect_list(F.struct("start", "n", "new")).alias("marks"))
+    marks = work.keep(marks.where("known > 0").select("id", "tag", "marks"), "marks")
+    changed = share_members(marks.select("tag"), CHANGED_BITS)
+
+    @F.pandas_udf("boolean")
+    def may_change(tag: pd.Series) -> pd.Series:
+        return pd.Series(is_member(changed.value, tag.to_numpy().view(np.uint64)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,8 +248,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
             counts, texts = zip(*kept) if kept else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "n_words", "kept"])
 
-    marked = docs.join(marks, ["id", "tag"], "left").select("doc_id", "text", "marks")
-    return marked.mapInArrow(finish, "doc_id long, n_words long, kept string")
+    # only texts that lose words travel to their marks
+    docs = docs.withColumn("changes", may_change("tag"))
+    marked = docs.where("changes").join(marks, ["id", "tag"], "left").select("doc_id", "text", "marks")
+    whole = docs.where("not changes").select("doc_id", "text", F.lit(None).cast(marks.schema["marks"].dataType).alias("marks"))
+    return marked.union(whole).mapInArrow(finish, "doc_id long, n_words long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
