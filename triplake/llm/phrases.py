@@ -7,10 +7,10 @@ ends too soon for such an edge; those shorter ends are counted with the edges. A
 a single way on occurs as often as the phrase that the way leads to: such unary paths are
 compacted to their longest phrase.
 
-Only frequent phrases are wanted, and their words and pairs of words are frequent too. Two
-passes find those; at any other word or pair, a piece ends for the purpose of counting.
-The sets of frequent words and pairs have a fixed size in each task (see ``membership``);
-what they let through too much is dropped after exact counting.
+Only frequent phrases are wanted, and all runs of words in them are frequent too. Passes over
+the texts find the frequent words, pairs and triples, each from those before; elsewhere a
+piece ends for the purpose of counting. These sets have a fixed size in each task (see
+``membership``); what they let through too much is dropped after exact counting.
 
 Defined results: null texts are empty; a null language is ``und``; repeated rows count each
 time; equal scores are ordered by count and then by phrase; without frequent phrases, or
@@ -20,10 +20,12 @@ rows, the result is empty; columns besides ``text`` and ``lang`` are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,11 @@ REPORTED = 2000
 BREAKS = b".,;:!?\n\v\f\r"
 GAPS = BREAKS + b" \t"
 
+# Runs of up to so many words are counted by hash before whole phrases are.
+COUNTED = 3
+HASH_BITS = 40
 MEMBER_BITS = 26
+BUCKETS_PER_PARTITION = 4
 
 
 def language_seed(lang: str) -> np.uint64:
@@ -65,55 +71,82 @@ def joined_pairs(words: Words) -> np.ndarray:
     return seen[1:] == seen[:-1]
 
 
-def tally(found: list[tuple[str, np.ndarray]]) -> pa.RecordBatch:
-    """How often each hash occurs in a batch."""
-    held = {}
-    for lang, hashes in found:
-        held.setdefault(lang, []).append(hashes)
-    langs, hashes, counts = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for lang, parts in held.items():
-        values, n = np.unique(np.concatenate(parts), return_counts=True)
-        langs += [lang] * len(values)
-        hashes.append(values)
-        counts.append(n)
-    columns = [pa.array(langs, pa.string()), pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(counts))]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "hash", "n"])
-
-
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield tally([(lang, words.hashes) for lang, words in by_language(batch)])
-
-
-def count_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs of two frequent words."""
+def pack_tally(hashes: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    """How often each hash occurs, for each bucket: sorted hashes of ``HASH_BITS`` bits as
+    compressed differences, which take about three bytes each."""
+    values, n = np.unique(hashes >> np.uint64(64 - HASH_BITS), return_counts=True)
+    bucket = ((values * np.uint64(buckets)) >> np.uint64(HASH_BITS)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(values) else np.zeros(1, np.int64)
+    out = []
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        table = np.stack([np.diff(values[a:b], prepend=np.uint64(0)), n[a:b].astype(np.uint64)])
+        planes = np.ascontiguousarray(table.view(np.uint8).reshape(-1, 8).T)
+        out.append((int(bucket[a]), zstandard.compress(planes.tobytes(), 1)))
+    return out
+
+
+def unpack_tally(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(8, -1)
+    steps, n = np.ascontiguousarray(planes.T).view(np.uint64).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.uint64), n.astype(np.int64)
+
+
+def frequent_hashes(tallies: pa.Table, least: int) -> pa.Table:
+    """The hashes of a bucket that occur at least ``least`` times."""
+    found = [unpack_tally(payload) for payload in tallies["payload"].to_pylist()]
+    values, at = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+    total = np.bincount(at, weights=np.concatenate([n for _, n in found]))
+    return pa.table({"hash": values[total >= least].view(np.int64)})
+
+
+def frequent_runs(words: Words, sets: list[np.ndarray]) -> list[np.ndarray]:
+    """For each length, from one word on, whether the run that begins at each word may be
+    frequent: it is in the set for its length, and so are the runs in it. The last entry
+    is for runs one word longer than the last set's."""
+    runs = [np.ones(len(words.hashes), bool)]
+    for k, known in enumerate(sets, 1):
+        hashes = rolled_hashes(words.hashes, k)
+        runs[-1][: len(hashes)] &= is_member(known, hashes >> np.uint64(64 - HASH_BITS))
+        longer = runs[-1].copy()
+        longer[:-1] &= runs[-1][1:]
+        longer[-1:] = False
+        if k == 1:
+            longer[:-1] &= joined_pairs(words)
+        runs.append(longer)
+    return runs
+
+
+def count_runs(batches: Iterator[pa.RecordBatch], sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packed counts of the runs of words one longer than those of the last set."""
     for batch in batches:
-        found = []
-        for lang, words in by_language(batch):
-            known = is_member(common, words.hashes)
-            pairs = rolled_hashes(words.hashes, 2)
-            found.append((lang, pairs[joined_pairs(words) & known[1:] & known[:-1]]))
-        yield tally(found)
+        found = [np.empty(0, np.uint64)]
+        for _, words in by_language(batch):
+            hashes = rolled_hashes(words.hashes, len(sets) + 1)
+            found.append(hashes[frequent_runs(words, sets)[-1][: len(hashes)]])
+        rows = pack_tally(np.concatenate(found), buckets)
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "payload"])
 
 
-def count_edges(batches: Iterator[pa.RecordBatch], common: np.ndarray, common_pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The phrase of up to ``LONGEST`` words that begins at each frequent word, and its count."""
+def count_edges(batches: Iterator[pa.RecordBatch], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The phrase of up to ``LONGEST`` words that begins at each frequent word, and its
+    count; and the number of all words (null phrase)."""
     for batch in batches:
         rows = {}
         for lang, words in by_language(batch):
-            known = is_member(common, words.hashes)
-            n = len(known)
-            onward = np.zeros(n + LONGEST, bool)
-            if n > 1:
-                onward[: n - 1] = joined_pairs(words) & known[1:] & known[:-1] & is_member(common_pairs, rolled_hashes(words.hashes, 2))
-            length, goes_on = np.ones(n, np.int64), np.ones(n, bool)
+            n = len(words.hashes)
+            rows[lang, None] = rows.get((lang, None), 0) + n
+            runs = frequent_runs(words, sets)
+            for _ in range(len(runs), LONGEST):
+                longer = runs[-1].copy()
+                longer[:-1] &= runs[-1][1:]
+                longer[-1:] = False
+                runs.append(longer)
+            length = np.sum(runs, axis=0)
             name = mix64(words.hashes)
             following = np.concatenate((words.hashes, np.zeros(LONGEST, np.uint64)))
             for k in range(1, LONGEST):
-                goes_on = goes_on & onward[k - 1 : k - 1 + n]
-                length += goes_on
-                name = np.where(goes_on, mix64(name + following[k : k + n]), name)
-            at = np.flatnonzero(known)
+                name = np.where(length > k, mix64(name + following[k : k + n]), name)
+            at = np.flatnonzero(length)
             _, first, counts = np.unique(name[at], return_index=True, return_counts=True)
             first = at[first]
             lasts = words.ends[first + length[first] - 1]
@@ -130,23 +163,31 @@ def part(words: str, first: int | str, length: str) -> str:
     return f"array_join(slice({words}, {first}, {length}), ' ')"
 
 
-def count_phrases(docs: DataFrame, work: Workspace, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
-    """``docs`` (lang, text) to the phrases of 1 to ``LONGEST`` words that occur at least
-    ``least`` times (lang, phrase, n), and the number of all words (lang, n)."""
+def find_frequent(docs: DataFrame, least: int) -> list[Broadcast]:
+    """Sets of the runs of one to ``COUNTED`` words that occur at least ``least`` times."""
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def keep(tallies: pa.Table) -> pa.Table:
+        return frequent_hashes(tallies, least)
+
+    def count(sets: list[Broadcast]) -> DataFrame:
+        return docs.mapInArrow(lambda b: count_runs(b, [s.value for s in sets], buckets), "bucket long, payload binary")
 
-    def summed(counter: Callable, *shared) -> DataFrame:
-        found = docs.mapInArrow(lambda b: counter(b, *(s.value for s in shared)), "lang string, hash long, n long")
-        return found.groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+    sets = []
+    for _ in range(COUNTED):
+        sets.append(share_members(count(list(sets)).groupBy("bucket").applyInArrow(keep, "hash long"), MEMBER_BITS))
+    return sets
 
-    frequent = F.col("n") >= least
-    words = work.keep(summed(count_words), "words")
-    common = share_members(words.where(frequent).select("hash"), MEMBER_BITS)
-    pairs = share_members(summed(count_pairs, common).where(frequent).select("hash"), MEMBER_BITS)
-    edges = docs.mapInArrow(lambda b: count_edges(b, common.value, pairs.value), "lang string, phrase string, n long")
+
+def count_phrases(docs: DataFrame, work: Workspace, least: int = LEAST_COUNT) -> DataFrame:
+    """``docs`` (lang, text) to the phrases of 1 to ``LONGEST`` words that occur at least
+    ``least`` times (lang, phrase, n), and the number of all words (null phrase)."""
+    sets = find_frequent(docs, least)
+    edges = docs.mapInArrow(lambda b: count_edges(b, [s.value for s in sets]), "lang string, phrase string, n long")
     edges = edges.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", F.split("phrase", " "))
-    begun = edges.select("lang", F.expr(f"explode(transform(sequence(1, size(words)), k -> {part('words', 1, 'k')}))").alias("phrase"), "n")
-    phrases = begun.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(frequent)
-    return work.keep(phrases, "phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    begun = F.explode_outer(F.expr(f"transform(sequence(1, size(words)), k -> {part('words', 1, 'k')})"))
+    phrases = edges.select("lang", begun.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return work.keep(phrases.where((F.col("n") >= least) | F.col("phrase").isNull()), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED) -> DataFrame:
@@ -157,7 +198,9 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     """
     work = Workspace(docs.sparkSession, "phrases")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    phrases, totals = count_phrases(docs, work, least)
+    counted = count_phrases(docs, work, least)
+    totals = counted.where("phrase is null").select("lang", "n")
+    phrases = counted.where("phrase is not null")
     held = phrases.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
     candidates = held.where("size > 1").withColumnRenamed("n", "a")
     # a phrase that always goes on in the same way is a part of a longer one
