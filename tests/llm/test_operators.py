@@ -102,13 +102,32 @@ def test_fingerprints_list_differences(spark):
         F.size(of["old"]).alias("a"),
         F.size(of["new"]).alias("b"),
         fingerprints.difference(of["old"], of["new"]).alias("apart"),
-        fingerprints.likeness(of["old"], of["old"]).alias("same"),
-        (fingerprints.fingerprint(of["nothing"]) == fingerprints.fingerprint(of["empty"])).alias("blank"),
+        fingerprints.likeness(fingerprints.sketch(of["old"]), fingerprints.sketch(of["old"])).alias("same"),
+        (fingerprints.shown(fingerprints.sketch(of["nothing"])) == fingerprints.shown(fingerprints.sketch(of["empty"]))).alias("blank"),
     ).first()
     assert len(got.apart) == got.b - got.a and {d.side for d in got.apart} == {-1}
     assert got.same == 1.0 and got.blank
 
 
+def test_one_changed_word_changes_a_fingerprint(spark):
+    words = [f"w{i}" for i in range(4000)]
+    changed = [*words[:2500], "other", *words[2501:]]
+    docs = spark.createDataFrame([(1, " ".join(words), " ".join(changed), " ".join(words[::-1]))], "doc_id long, text string, edited string, next string")
+    row = fingerprints.compare_versions(docs).first()
+    assert row.fingerprint != row.edited_fingerprint and row.near_next < 0.1
+    assert row.near_edited == pytest.approx(999 / 1001)
+
+
+def test_each_text_is_followed_by_that_of_the_next_id(spark, odd_docs, no_docs):
+    rows = [(r.doc_id, r.text) for r in odd_docs.collect()] + [(2**61 + 7 * i, f"far {i}") for i in range(60)]
+    docs = spark.createDataFrame([(t, i, "x", 1) for i, t in rows], "text string, doc_id long, next string, range int")
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
+    expected = [(*row, after[1]) for row, after in zip(ordered, ordered[1:] + ordered[:1])]
+    got = fingerprints.with_next(docs.select("doc_id", "text")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert fingerprints.with_next(no_docs.select("doc_id", "text")).count() == 0
+
+
 def test_personal_data_rules():
     # made-up addresses and numbers
     text = "mail a.b@c-d.example, 10.0.0.1 or 999.1.1.1, 4111 1111 1111 1111, +1 (555) 010-9999"
