@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triplake.llm import archive, bpe, chat, fingerprints, jaccard, language_model, neighbours, packing, personal, toxicity
-from triplake.llm.vocabulary import tokenizer_file
+from triplake.llm.vocabulary import ByteLevelEncoder, packed_ids, tokenizer_file
 
 
 def shingles(text):
@@ -128,6 +128,32 @@ def test_each_text_is_followed_by_that_of_the_next_id(spark, odd_docs, no_docs):
     assert fingerprints.with_next(no_docs.select("doc_id", "text")).count() == 0
 
 
+def test_texts_of_a_million_odd_characters(spark):
+    # made-up texts that once overstrained regular expressions or number parsing
+    million = 1_000_000
+    gaps = ["a" + " " * million + "b", "\n" * million]
+    source = tokenizer_file("byte_bpe_50k.json")
+    library, own = Tokenizer.from_str(source), ByteLevelEncoder(source)
+    assert all(own.encode(g) == packed_ids(library.encode(g, add_special_tokens=False).ids) for g in gaps)
+    assert [k for k, *_ in personal.rule_spans("0" * million + "1.2.3.4")] == ["ip"]
+    assert personal.rule_spans("1" * million + ".2.3.4") == []
+    for tag in ("<title>", "<a ", "<p", "<!--", "<script>"):
+        page = tag * (million // len(tag))
+        assert isinstance(archive.plain_text(page), str) and archive.title_of(page) == ""
+    assert archive.title_of("<TITLE a='b'> An <b>odd</b>\n title</title><title>x</title>") == "An odd title"
+
+
+def test_near_duplicates_with_repeated_ids_do_not_depend_on_cells(spark):
+    rng = random.Random(9)
+    rows = []
+    for group in range(2):
+        base = [f"g{group}w{rng.randrange(60)}" for _ in range(60)]
+        rows += [(i, " ".join(base[:50] + [f"n{group}{i}"] + base[51:])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [sorted(map(tuple, jaccard.near_duplicate_classes(docs, cell_documents=c).collect())) for c in (3, 1000)]
+    assert got[0] == got[1]
+
+
 def test_personal_data_rules():
     # made-up addresses and numbers
     text = "mail a.b@c-d.example, 10.0.0.1 or 999.1.1.1, 4111 1111 1111 1111, +1 (555) 010-9999"

@@ -29,14 +29,29 @@ UNDATED = "1970-01-01T00:00:00Z"
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 BREAKS = re.compile(r"<(?:/?(?:p|div|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|blockquote|pre|title)|br|hr)\b[^>]*>", re.I)
 TAGS = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+TITLE_END = re.compile(r"</title", re.I)
 
 RECORD_SCHEMA = "page_id long, type string, record_id string, refers_to string, target_uri string, source_digest string, block_digest string, text string, record binary"
 
 
+def without_tags(page: str) -> str:
+    """The page with block tags as line breaks and without the others. Nothing after the last
+    ``>`` can be a tag; leaving that out keeps the time in proportion to the length."""
+    end = page.rfind(">") + 1
+    return TAGS.sub("", BREAKS.sub("\n", page[:end])) + page[end:]
+
+
+def title_of(page: str) -> str:
+    """What the first title element holds; without an end it holds nothing."""
+    begin = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = begin and TITLE_END.search(page, begin.end())
+    return one_line(html.unescape(TAGS.sub("", page[begin.end() : end.start()]))) if end else ""
+
+
 def plain_text(page: str) -> str:
     """Visible text, a line per block element, without blank lines."""
-    shown = html.unescape(TAGS.sub("", BREAKS.sub("\n", re.sub(r"\s+", " ", HIDDEN.sub(" ", page)))))
+    shown = html.unescape(without_tags(re.sub(r"\s+", " ", HIDDEN.sub(" ", page))))
     return "\n".join(filter(None, (" ".join(line.split()) for line in shown.split("\n"))))
 
 
@@ -59,9 +74,8 @@ def derive(page_id: int | None, url: str, page: str, record_id: str | None, date
     payload = page.encode("utf-8", "surrogatepass")
     source = digest(payload)
     refers_to = record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {source}')}>"
-    title = TITLE.search(page)
     about = {
-        "title": one_line(html.unescape(TAGS.sub("", title[1]))) if title else "",
+        "title": title_of(page),
         "source-payload-digest": source,
         "source-length": str(len(payload)),
         **{f"source-header-{k.strip().lower()}": one_line(v) for k, _, v in (h.partition(":") for h in (headers or "").splitlines()) if k.strip()},

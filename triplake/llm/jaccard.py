@@ -233,6 +233,8 @@ def assign_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         out = []
         for first, raws in blocks(texts):
             for i, members in enumerate(shingle_sets(raws), first):
+                if not len(members) or set_fingerprint(members) != shapes[i]:
+                    continue
                 if cells[i] not in pivots:
                     pivots = {cells[i]: shingle_sets([p.encode("utf-8", "surrogatepass") for p in chosen[i]])}
                 measured = []
@@ -315,6 +317,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, cell_documen
     placed = placed.select("region", "shape", "is.n_shingles", "is.profile").repartition(parts, "region").sortWithinPartitions("region")
     near = connected_components(placed.mapInArrow(lambda b: tie_regions(b, percent), "a long, b long"), work, "ties")
     near = work.keep(near, "neighbourhoods")
+    # the region entries are the largest table of all, and done with
+    rows = work.keep(rows, "shapes")
+    work.drop("sketch")
 
     first = rows.where("shape is not null").groupBy("shape").agg(F.min("doc_id").alias("doc_id"))
     members = near.join(first, near["node"] == first["shape"]).select("doc_id", "shape", F.col("root").cast("string").alias("cell"))

@@ -75,7 +75,7 @@ def rule_spans(text: str) -> list[Span]:
     found = [("email", *s) for s in emails(text)] if "@" in text else []
     if not DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in NETWORK.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in NETWORK.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
     return found

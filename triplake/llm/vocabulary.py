@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable
 from typing import Any
@@ -36,6 +37,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+# Runs of white space that overstrain the fast splitter's regular expressions.
+LONG_GAP = 10_000
+GAP = re.compile(rf"\s{{{LONG_GAP}}}")
+
+
 class Whole(Exception):
     """A piece that cannot be encoded apart from its text."""
 
@@ -79,7 +85,7 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) > LONG_GAP and GAP.search(text):
             return packed_ids(self.library.encode(text, add_special_tokens=False).ids)
         # a space before anything but white space always begins a piece, so such a
         # text is its pieces' ids in a row
