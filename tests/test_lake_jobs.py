@@ -3,6 +3,7 @@ repairs, the quality gate and replayed requests."""
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import random
 from collections import Counter
@@ -15,8 +16,9 @@ from triplake.operators.concurrency import PEAK_CONCURRENT_TRIPS_SQL, peak_concu
 from triplake.operators.quality import evaluate
 from triplake.operators.requests import validate_requests
 from triplake.operators.settlement import TRIP_IDENTITY, settle_voided_trips
-from triplake.plans import publish, repair, replay
+from triplake.plans import publish, repair, replay, summaries
 from triplake.plans.catalog import write_table
+from triplake.plans.compaction import compact_trusted
 from triplake.plans.context import Lake, Sources
 from triplake.plans.marts import MARTS
 from triplake.plans.reports import run_peak_concurrent_trips
@@ -152,3 +154,48 @@ def test_replay_equals_running_requests_in_turn(spark, request, folder):
             n = sum(c for m, counts in marts.items() if m in named for dt_, c in counts.items() if dt_ in loaded and r.month in ("full", dt_))
         expected.append((r.request_id, r.job, status, n))
     assert_same_rows(rows_of(replay.run_replay_job_requests(spark, path)), expected)
+
+
+def test_merged_loads_equal_marts_over_all_trips(spark, sf001):
+    trusted = Sources(spark, sf001).trusted()
+    lake = Lake.isolated(spark, "merge-test")
+    for load in range(2):
+        summaries.add_load(spark, trusted.where(F.pmod(F.hash("pickup_datetime"), F.lit(2)) == load), lake)
+    for mart, build in MARTS.items():
+        assert_same_rows(rows_of(summaries.merged_mart(spark, lake, mart)), rows_of(build(trusted, "full")))
+
+
+def test_rolling_year_is_within_its_errors(spark, sf001):
+    rows = Sources(spark, sf001).trusted().collect()
+    got = {r.partition_dt: r for r in summaries.run_rolling_year_report(spark, sf001).collect()}
+    months = sorted({r.partition_dt for r in rows})
+    assert sorted(got) == months
+    for i, month in enumerate(months):
+        year = [r for r in rows if r.partition_dt in months[max(0, i - 11) : i + 1]]
+        charged = [r.total_amount for r in year if r.total_amount is not None and r.total_amount > 0]
+        routes = len({tuple(r[c] for c in summaries.ROUTE) for r in year})
+        times = sorted((r.dropoff_datetime - r.pickup_datetime).total_seconds() / 60 for r in year if r.dropoff_datetime > r.pickup_datetime)
+        row = got[month]
+        assert (row.n_months, row.n_charged, row.n_timed) == (min(i + 1, 12), len(charged), len(times))
+        assert abs(row.revenue - sum(charged)) < 0.006 and abs(row.avg_total - sum(charged) / len(charged)) < 0.006
+        assert abs(row.n_routes - routes) <= max(1, 0.05 * routes)
+        for q, value in ((0.5, row.p50_minutes), (0.9, row.p90_minutes)):
+            low, high = bisect.bisect_left(times, value), bisect.bisect_right(times, value)
+            assert low - 0.01 * len(times) <= q * len(times) <= high + 0.01 * len(times) + 1
+
+
+def test_compaction_keeps_rows_and_sound_months(spark, sf0001):
+    lake = Lake.isolated(spark, "compaction-test")
+    rows = Sources(spark, sf0001).trusted()
+    name = lake.qualified(lake.trusted_db, TRUSTED_TABLE)
+    build_trusted_backfill(spark, sf0001, lake)
+    write_table(spark, rows.where("partition_dt = '2024-03'").repartition(6), lake, lake.trusted_db, TRUSTED_TABLE, mode="replace")
+    before = Counter(map(str, rows_of(spark.table(name))))
+    files = {r.f for r in spark.table(name).select(F.input_file_name().alias("f")).distinct().collect()}
+    got = {r.partition_dt: r for r in compact_trusted(spark, lake, 1000).collect()}
+    assert got["2024-03"].n_files_before == 6 and got["2024-03"].n_files == 1
+    after = {r.f for r in spark.table(name).select(F.input_file_name().alias("f")).distinct().collect()}
+    assert {f for f in files if "2024-03" not in f} < after and Counter(map(str, rows_of(spark.table(name)))) == before
+    small = {r.partition_dt: r for r in compact_trusted(spark, lake, 10).collect()}
+    assert all(r.max_file_rows <= 10 and r.n_files < 2 * -(-r.n_rows // 10) for r in small.values())
+    assert Counter(map(str, rows_of(spark.table(name)))) == before

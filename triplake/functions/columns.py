@@ -128,6 +128,11 @@ def money_avg_sql(expr: str, places: int = 2) -> str:
     return _rounded_money(f"avg({expr})", places)
 
 
+def money_ratio_sql(expr: str, count: str, places: int = 2) -> str:
+    """SQL aggregate: mean of money from partial sums and their counts, rounded likewise."""
+    return _rounded_money(f"(sum({expr}) / sum({count}))", places)
+
+
 def money_sum(c: str, places: int = 2) -> Column:
     """Aggregate Column: see ``money_sum_sql``; ``c`` is a column name."""
     return F.expr(money_sum_sql(_sql_of(c), places))

@@ -88,12 +88,14 @@ def write_table(
     mode: str = "append",
     month: str | None = None,
     months: list[str] | None = None,
+    balanced: bool = False,
 ) -> str:
     """Writes ``df`` to ``database.table`` partitioned by ``partition_dt``.
 
-    The table is created and registered on first use. No shuffle is added for
-    the write: trusted rows are read from monthly files, so each task already
-    holds few months and writes few files. Each finished write is recorded in
+    The table is created and registered on first use. A load of one month adds no shuffle.
+    One of many months can be ``balanced``: rows are brought together by month, with small
+    months merged into one task and large ones split, so that the number of files doesn't
+    depend on how the input was cut. Each finished write is recorded in
     the lake's load audit (``month`` names the single month written, if any).
 
     ``replace`` overwrites the months that ``df`` holds and leaves all others as
@@ -104,6 +106,8 @@ def write_table(
     path = lake.table_path(database, table)
     create_partitioned_table(spark, df, name, path)
     ordered = df.select(*[c for c in df.columns if c != PARTITION_COLUMN], PARTITION_COLUMN)
+    if balanced:
+        ordered = ordered.hint("rebalance", PARTITION_COLUMN)
     if mode == "append":
         ordered.write.mode("append").insertInto(name)
     elif mode == "replace" and month is not None:

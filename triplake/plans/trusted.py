@@ -35,11 +35,11 @@ def build_trusted_backfill(spark: SparkSession, source_dir: str, lake: Lake, mod
     """Loads every raw yellow monthly file into the trusted table in one pass.
 
     One scan of the raw table feeds both broadcast zone joins and the
-    partitioned write; the period of each row comes from its file name.
+    partitioned write, balanced by month; the period of each row comes from its file name.
     """
     sources = Sources(spark, source_dir)
     ensure_layers(spark, lake)
-    name = write_table(spark, sources.trusted("yellow"), lake, lake.trusted_db, TRUSTED_TABLE, mode=mode)
+    name = write_table(spark, sources.trusted("yellow"), lake, lake.trusted_db, TRUSTED_TABLE, mode=mode, balanced=True)
     return spark.table(name)
 
 
@@ -86,7 +86,7 @@ def build_trusted_backfill_from_landing(
     raw = read_landed_months(spark, landing_root, "yellow_tripdata", months, YELLOW_RAW_COLUMNS)
     rows = trusted_trips(raw, Dimension(zones), YELLOW)
     ensure_layers(spark, lake)
-    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode, months=months)
+    name = write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode=mode, months=months, balanced=True)
     return spark.table(name).where(F.col("partition_dt").isin(months))
 
 
