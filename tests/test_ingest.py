@@ -200,7 +200,9 @@ def test_catch_up_lands_only_what_the_lake_lacks(spark, tmp_path):
     (tmp_path / f"{names[2]}.parquet").write_bytes(b"late")
     rest = {r.key: r for r in ig.catch_up_ingestion(spark, pages, held, root).collect()}
     wanted = {"yellow_tripdata/2024-01.parquet", "green_tripdata/2019-12.parquet", "fhvhv_tripdata/2024-02.parquet"}
-    assert set(rest) == wanted - landed and rest["fhvhv_tripdata/2024-02.parquet"].url == links[2]
+    # files still under way when the run failed may have landed since
+    assert set(rest) <= wanted - landed and rest["fhvhv_tripdata/2024-02.parquet"].url == links[2]
+    assert {r.key for r in ig.landed_keys(spark, root).collect()} == wanted
     assert (tmp_path / "landing/green_tripdata/2019-12.parquet").read_bytes() == names[1].encode() * 1000
     assert ig.catch_up_ingestion(spark, pages, held, root).count() == 0
 
