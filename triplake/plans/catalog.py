@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .context import Lake
@@ -65,18 +65,17 @@ def clear_months(spark: SparkSession, name: str, months: Iterable[str]) -> None:
 
 def replace_months(spark: SparkSession, ordered: DataFrame, name: str, months: list[str]) -> None:
     """Overwrites exactly the months in ``ordered``, and empties those of ``months``
-    that it has no rows for. The months it has are observed while it is written."""
-    seen = Observation()
+    that it has no rows for."""
+    if months:
+        clear_months(spark, name, set(months) - {r[0] for r in ordered.select(PARTITION_COLUMN).distinct().collect()})
     # inserting into a table follows the session's setting, not the writer's option
     setting = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "dynamic")
     try:
-        ordered.observe(seen, F.collect_set(PARTITION_COLUMN).alias("months")).write.mode("overwrite").insertInto(name)
+        ordered.write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(setting, before)
-    if months:
-        clear_months(spark, name, set(months) - set(seen.get.get("months") or []))
 
 
 def write_table(

@@ -46,11 +46,16 @@ def publish_checked_months(spark: SparkSession, source_dir: str, lake: Lake, lim
 
 def load_with_report(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
     """Loads every month into the trusted table and returns the report of both rulesets,
-    counted on the rows as they were written: no second scan."""
-    ensure_layers(spark, lake)
+    counted on the rows as they were written: no second scan.
+
+    The load has a session of its own, since a session that has observed anything can no
+    longer be sent along with MLlib's tasks.
+    """
+    own = spark.newSession()
+    ensure_layers(own, lake)
     seen = Observation()
-    rows = Sources(spark, source_dir).trusted().observe(seen, *observed_counts())
-    write_table(spark, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode="replace")
+    rows = Sources(own, source_dir).trusted().observe(seen, *observed_counts())
+    write_table(own, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode="replace")
     return observed_report(spark, seen.get)
 
 
