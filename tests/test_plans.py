@@ -3,6 +3,8 @@ partition pruning on the stored tables, and no single-partition windows."""
 
 from __future__ import annotations
 
+import pytest
+
 from triplake.operators.marts import trip_peak_time
 from triplake.operators.quality import evaluate
 from triplake.plans import marts as pm
@@ -56,3 +58,15 @@ def test_reports_need_no_single_partition_window(spark, sf001):
 def test_money_and_counts_stay_in_generated_code(spark, sf001):
     p = plan_of(pm.run_summarized_trip_cost(spark, sf001))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+@pytest.mark.parametrize(
+    "run",
+    [pr.run_trip_duration_stats, pr.run_fare_outliers, pr.run_zone_month_over_month, pr.run_rolling_7day_trips, pr.run_heavy_hitter_pickup_zones],
+)
+def test_reports_compute_the_trips_once(spark, sf0001, run):
+    """Every further use of the aggregated trips reads the shuffle of the first."""
+    df = run(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") - final.count("taxi_zones.parquet") == 1

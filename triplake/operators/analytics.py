@@ -104,22 +104,11 @@ def zone_month_over_month(trusted: DataFrame) -> DataFrame:
     the relative growth."""
     keys = ["pickup_neighborhood", "pickup_zone"]
     counts = trusted.groupBy(*keys, "partition_dt").agg(_n())
-    prev_period = F.date_format(F.add_months(F.to_date(F.concat(F.col("partition_dt"), F.lit("-01"))), -1), "yyyy-MM")
-    cur = counts.withColumn("_prev_dt", prev_period)
-    prev = counts.select(
-        F.col("pickup_neighborhood").alias("_p_nb"),
-        F.col("pickup_zone").alias("_p_zone"),
-        F.col("partition_dt").alias("_p_dt"),
-        F.col("n_trips").alias("prev_trips"),
-    )
-    cond = (
-        F.col("pickup_neighborhood").eqNullSafe(F.col("_p_nb"))
-        & F.col("pickup_zone").eqNullSafe(F.col("_p_zone"))
-        & (F.col("_prev_dt") == F.col("_p_dt"))
-    )
-    joined = cur.join(prev, cond, "left")
+    months = Window.partitionBy(*keys).orderBy("partition_dt")
+    month_before = F.date_format(F.add_months(F.to_date(F.concat(F.col("partition_dt"), F.lit("-01"))), -1), "yyyy-MM")
+    prev_trips = F.when(F.lag("partition_dt").over(months) == month_before, F.lag("n_trips").over(months))
     growth = (F.col("n_trips") - F.col("prev_trips")).cast("double") / F.col("prev_trips")
-    return joined.select(*keys, "partition_dt", "n_trips", "prev_trips", growth.alias("growth"))
+    return counts.withColumn("prev_trips", prev_trips).select(*keys, "partition_dt", "n_trips", "prev_trips", growth.alias("growth"))
 
 
 def zone_pair_flows(trusted: DataFrame) -> DataFrame:
@@ -153,17 +142,16 @@ def rolling_7day(daily: DataFrame) -> DataFrame:
     """Seven-day trailing trip count for each date present in ``daily``.
 
     Each day's count is sent to the seven dates it contributes to and summed
-    per target date; an inner join keeps the dates present. This spreads the
-    work over all tasks instead of running one global window.
+    per target date; only dates that received their own count are kept. This
+    spreads the work over all tasks instead of running one global window.
     """
-    spread = daily.select(
+    spread = daily.where("pickup_date IS NOT NULL").select(
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "pickup_date", "n_trips"
-    ).select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "n_trips")
+    ).select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "n_trips", "_k")
     summed = spread.groupBy("pickup_date").agg(
-        F.sum("n_trips").alias("trips_7d"), F.count(F.lit(1)).cast("int").alias("days_present")
+        F.sum("n_trips").alias("trips_7d"), F.count(F.lit(1)).cast("int").alias("days_present"), F.min("_k").alias("_k")
     )
-    present = daily.select("pickup_date")
-    return present.join(summed, "pickup_date", "inner").select("pickup_date", "trips_7d", "days_present")
+    return summed.where("_k = 0").select("pickup_date", "trips_7d", "days_present")
 
 
 def top_pickup_zones(trusted: DataFrame, k: int = 10) -> DataFrame:

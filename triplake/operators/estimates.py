@@ -8,13 +8,13 @@ aggregation; no rows are gathered anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import minutes_between, period_from_file, to_int
 from .conform import TRUSTED_ROWS_SQL
 from .filters import positive_duration
-from .quantiles import exact_quantiles
+from .quantiles import quantiles_of_counts, value_counts
 
 # Sketch accuracy for percentile_approx: rank error at most 1/accuracy of n.
 PERCENTILE_ACCURACY = 10_000
@@ -56,8 +56,7 @@ def heavy_hitter_zones(raw: DataFrame, share: float = 0.01) -> DataFrame:
         period_from_file().alias("partition_dt"), to_int("PULocationID").alias("zone")
     )
     counts = kept.groupBy("partition_dt", "zone").agg(F.count(F.lit(1)).alias("est_trips"))
-    totals = kept.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(totals, "partition_dt")
+    joined = counts.withColumn("_n", F.sum("est_trips").over(Window.partitionBy("partition_dt")))
     return joined.where(F.col("est_trips") >= F.lit(share) * F.col("_n")).select(
         "partition_dt", "zone", "est_trips", (F.col("est_trips") / F.col("_n")).alias("share_est")
     )
@@ -138,7 +137,8 @@ def fare_outliers(trusted: DataFrame, k: float = 3.0) -> DataFrame:
     """Per month, nearest-rank quartiles of positive fares, the fences
     q1 - k*IQR and q3 + k*IQR, and how many fares fall outside them."""
     fares = trusted.where(F.col("fare_amount") > 0).select("partition_dt", "fare_amount")
-    q = exact_quantiles(fares, ["partition_dt"], "fare_amount", {"q1": 0.25, "q3": 0.75})
+    counts = value_counts(fares, ["partition_dt"], "fare_amount")
+    q = quantiles_of_counts(counts, ["partition_dt"], "fare_amount", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(
         F.col("partition_dt").alias("_dt"),
@@ -147,10 +147,10 @@ def fare_outliers(trusted: DataFrame, k: float = 3.0) -> DataFrame:
         (F.col("q1") - F.lit(k) * iqr).alias("low"),
         (F.col("q3") + F.lit(k) * iqr).alias("high"),
     )
-    flagged = fares.join(fences, F.col("partition_dt").eqNullSafe(F.col("_dt")))
+    flagged = counts.join(fences, F.col("partition_dt").eqNullSafe(F.col("_dt")))
     out = (F.col("fare_amount") < F.col("low")) | (F.col("fare_amount") > F.col("high"))
     return flagged.groupBy("partition_dt", "q1", "q3", "low", "high").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(out).alias("n_outliers")
+        F.sum("_c").alias("n_rows"), F.sum(F.when(out, F.col("_c")).otherwise(0)).alias("n_outliers")
     ).select("partition_dt", "q1", "q3", "low", "high", "n_rows", "n_outliers")
 
 

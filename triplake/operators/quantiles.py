@@ -31,6 +31,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often (``_c``) each non-NULL value occurs in each group of ``keys``."""
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: list[str],
@@ -41,14 +46,18 @@ def exact_quantiles(
     """Per group of ``keys``: ``n``, ``min``, ``max`` and one column per entry of
     ``quantiles`` (name -> q in (0, 1]) holding the nearest-rank quantile of
     the non-NULL values of ``value``."""
-    v = F.col(value)
-    bucket = F.floor(v) if bucket is None else bucket
-    hist = (
-        df.where(v.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", bucket)
-    )
+    return quantiles_of_counts(value_counts(df, keys, value), keys, value, quantiles, bucket)
+
+
+def quantiles_of_counts(
+    counts: DataFrame,
+    keys: list[str],
+    value: str,
+    quantiles: dict[str, float],
+    bucket: Column | None = None,
+) -> DataFrame:
+    """``exact_quantiles`` of values already counted by ``value_counts``."""
+    hist = counts.withColumn("_b", F.floor(F.col(value)) if bucket is None else bucket)
     buckets = hist.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_bc"), F.min(value).alias("_bmin"), F.max(value).alias("_bmax")
     )
@@ -72,7 +81,8 @@ def exact_quantiles(
     )
     t = targets.alias("t")
     h = hist.alias("h")
-    cond = _null_safe_on(h, t, keys) & (h["_b"] == t["_b"])
+    # a plain equality would filter one use of the histogram, and Spark would compute it twice
+    cond = _null_safe_on(h, t, [*keys, "_b"])
     inside = h.join(t, cond, "inner").select(
         *[h[k].alias(k) for k in keys],
         h[value].alias("_v"),

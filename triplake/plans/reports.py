@@ -11,6 +11,8 @@ from ..operators import graph as gr
 from ..operators import models as ml
 from ..operators import reports as rp
 from ..operators.concurrency import peak_concurrent_trips
+from ..operators.positions import cab_positions
+from ..operators.travel import travel_time_matrix
 from .context import Sources, ensure_checkpoint_dir
 
 FAMILIES = ("yellow", "green", "fhv")
@@ -58,6 +60,16 @@ def run_void_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.void_trips(Sources(spark, source_dir).family("yellow"))
 
 
+def run_cab_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cab_positions(Sources(spark, source_dir).family("yellow"))
+
+
+def run_travel_time_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    s = Sources(spark, source_dir)
+    return travel_time_matrix(s.family("yellow"), s.table("taxi_zones"))
+
+
 def run_peak_concurrent_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return peak_concurrent_trips(_trusted(spark, source_dir))
