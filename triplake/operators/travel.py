@@ -44,15 +44,19 @@ def quickest_chains(pairs: DataFrame) -> DataFrame:
     """The least sum of ``micros`` along any chain of ``pairs`` between two different zones.
 
     Each step joins the chains found so far end to end, which doubles their length, so the
-    number of steps grows with the logarithm of the longest chain. Steps are checkpointed.
+    number of steps grows with the logarithm of the longest chain. Chains are spread over all
+    tasks before they are joined, since a small table would be joined by one. Steps are
+    checkpointed.
     """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = pairs.select("from_zone", "to_zone", "micros").checkpoint()
     known = None
     while known != (known := best.agg(F.count("*"), F.sum(F.col("micros").cast("decimal(38, 0)"))).first()):
         onward = best.select(F.col("from_zone").alias("via"), F.col("to_zone").alias("end"), F.col("micros").alias("more"))
-        joined = best.withColumnRenamed("to_zone", "via").join(onward, "via").where("from_zone <> end")
-        joined = joined.select("from_zone", F.col("end").alias("to_zone"), (F.col("micros") + F.col("more")).alias("micros"))
-        best = best.union(joined).groupBy("from_zone", "to_zone").agg(F.min("micros").alias("micros")).checkpoint()
+        stay = best.select("to_zone", "to_zone", F.lit(0).cast("long")).distinct()
+        chains = best.withColumnRenamed("to_zone", "via").repartition(tasks, "from_zone")
+        joined = chains.join(onward.union(stay), "via").where("from_zone <> end")
+        best = joined.groupBy("from_zone", F.col("end").alias("to_zone")).agg(F.min(F.col("micros") + F.col("more")).alias("micros")).checkpoint()
     return best
 
 
