@@ -9,6 +9,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -171,6 +172,28 @@ def test_neighbours_equal_exact_search(spark):
     assert right >= 54
 
 
+def test_neighbours_of_repeated_and_tied_vectors(spark):
+    """Few candidates are all scored, so results are exact: equal scores rank by id, and a
+    repeated row is found each time."""
+    rows = [(0, [1.0, 0.0], "q"), (0, [1.0, 0.0], "q"), (3, [2.0, 1.0], "a"), (2, [2.0, -1.0], "b"), (2, [2.0, -1.0], "b"), (None, [9.0, 9.0], "c"), (5, [], "d")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = neighbours.nearest(table, table.where("vec_id = 0"), 4)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0)]
+    assert neighbours.nearest(table, table.where("false"), 4).count() == neighbours.nearest(table.where("false"), table, 4).count() == 0
+
+
+def test_few_vectors_are_scored_exactly():
+    """Codes leave out most of a large block and still find nearly all neighbours."""
+    vectors = np.random.default_rng(5).standard_normal((4000, 64))
+    block = neighbours.pack_block(list(range(4000)), vectors)
+    queries = neighbours.pack_block(list(range(4000, 4040)), vectors[:40] + 1)
+    columns = [pa.array([v]) for v in (*queries, *block)]
+    batch = pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(10)])
+    found = next(neighbours.search_blocks(iter([batch]), 20)).to_pylist()
+    right = {(4000 + q, int(i)) for q in range(40) for i in np.argsort(-vectors @ (vectors[q] + 1))[:20]}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.95 * len(right)
+
+
 def test_language_model_baseline_and_shares(odd_docs, spark):
     docs = odd_docs.where("doc_id is not null")
     got = language_model.score_texts(docs, F.lit(True)).collect()

@@ -4,8 +4,8 @@ Each vector's direction is rotated by one random rotation and kept as the signs
 components, with a correction: the inner product of the direction with its own code.
 A query's inner product with the code, divided by the correction, estimates that with
 the vector, and its error is bounded with high probability by how far the code is from
-the direction. Only vectors whose upper bound reaches the query's k-th best lower bound
-are scored exactly.
+the direction. The vectors with the best estimates are scored exactly first; of the others,
+only those whose upper bound reaches the k-th best of these scores are.
 
 Queries and vectors are packed into blocks, and every block of queries meets every block
 of vectors, so a task holds two blocks whatever the table's size.
@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 
 BLOCK_VECTORS = 4096
 
-# Standard errors within which an estimate is trusted.
-BOUND = 4.0
+# Standard errors within which an estimate is trusted. A true neighbour is missed when its
+# estimate is too low by more than that, about one time in fifty at most.
+BOUND = 2.0
 SEED = 7
 
+# Vectors scored before the bounds are used, in parts of k.
+FIRST = 8
+
 BLOCK_SCHEMA = "size int, ids binary, vectors binary, codes binary, fits binary"
 
 
@@ -85,9 +89,11 @@ def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             for query_id, query, estimate in zip(query_ids.tolist(), queries, estimates):
                 error = doubt * np.linalg.norm(query)
                 other = ids != query_id
-                lower = np.where(other, estimate - error, -np.inf)
-                worst = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-                chosen = np.flatnonzero(other & (estimate + error >= worst))
+                highest = np.where(other, estimate, -np.inf)
+                first = np.argpartition(highest, -FIRST * k)[-FIRST * k :] if len(ids) > FIRST * k else np.arange(len(ids))
+                scores = np.where(other[first], (vectors[first] * query).sum(axis=1), -np.inf)
+                worst = np.partition(scores, -k)[-k] if len(first) > k else -np.inf
+                chosen = np.flatnonzero(other & ((highest + error >= worst) | (highest >= highest[first].min())))
                 scores = (vectors[chosen] * query).sum(axis=1)
                 best = np.lexsort((ids[chosen], -scores))[:k]
                 found += zip([query_id] * len(best), ids[chosen[best]].tolist(), scores[best].tolist())
