@@ -1,11 +1,34 @@
-"""Multiset comparison of Spark results with expected rows."""
+"""Multiset comparison of Spark results with expected rows, and DuckDB views to get these from."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
+import duckdb
+
+TABLES = [
+    "yellow_trips",
+    "green_trips",
+    "fhv_trips",
+    "taxi_zones",
+    "listing_pages",
+    "landed_files",
+    "job_requests",
+]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v, places: int):
     if isinstance(v, float):

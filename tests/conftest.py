@@ -10,20 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
+from compare import duck_for
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "yellow_trips",
-    "green_trips",
-    "fhv_trips",
-    "taxi_zones",
-    "listing_pages",
-    "landed_files",
-    "job_requests",
-]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -69,16 +59,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)

@@ -10,8 +10,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from compare import assert_matches_sql, assert_same_rows, rows_of
-from conftest import duck_for
+from compare import assert_matches_sql, assert_same_rows, duck_for, rows_of
 from triplake.operators.landed import csv_files, parse_zone_csv
 from triplake.operators.marts import MARTS, TRIP_PEAK_ZONES_SQL
 from triplake.operators.positions import CAB_POSITIONS_SQL, cab_positions
