@@ -202,6 +202,18 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, paths: StreamPaths) ->
     return spark.read.parquet(paths.output).drop("batch", "file_month")
 
 
+# Trusted rows kept by batch, for jobs that look at whole periods.
+
+def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, trusted_path: str) -> DataFrame:
+    """Writes a batch's trusted rows to a folder of its own, brought together by period in
+    tasks of limited size; returns all rows stored for the periods that it touches."""
+    rows = batch.hint("rebalance", "partition_dt")
+    rows.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
+    stored = spark.read.parquet(trusted_path)
+    touched = stored.where(F.col("batch") == batch_id).select("partition_dt").distinct()
+    return stored.drop("batch").join(touched, "partition_dt", "left_semi")
+
+
 # Quality per arriving file.
 
 def stream_quality_by_file(
@@ -219,9 +231,7 @@ def stream_quality_by_file(
     report_cols = ["partition_dt", "ruleset", "column", "n_evaluated", "n_failed", "passed"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
-        touched = batch.select("partition_dt").distinct()
-        rows = spark.read.parquet(trusted_path).drop("batch").join(touched, "partition_dt", "left_semi")
+        rows = store_batch(spark, batch, batch_id, trusted_path)
         report = evaluate(rows, by=["partition_dt"]).select(*report_cols)
         (
             report.write.mode("overwrite")
