@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from triplake.operators import reports
 from triplake.plans.context import Sources
 from triplake.streaming import jobs
 
@@ -32,3 +33,11 @@ def test_stored_batches_bring_periods_together(spark, cut, tmp_path):
     got = jobs.store_batch(spark, Sources(spark, cut).trusted(), 0, str(tmp_path / "trusted"))
     assert got.count() == Sources(spark, cut).trusted().count()
     assert most_files(spark.read.parquet(str(tmp_path / "trusted"))) == 1
+
+
+def dealt_out(report):
+    return "REBALANCE_PARTITIONS_BY_COL" in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_grouped(spark, cut):
+    assert dealt_out(reports.distinct_rows(Sources(spark, cut).family("yellow")))

@@ -90,6 +90,13 @@ def reconciliation(raw: DataFrame, zones: Dimension) -> DataFrame:
     )
 
 
+def evenly_dealt(raw: DataFrame) -> DataFrame:
+    """The same rows in tasks of a size that doesn't depend on how the input was cut. A task
+    that groups whole rows holds all the distinct ones it reads, so it must not read more as
+    files grow. Copies of a row meet, but a partition of many copies is still split."""
+    return raw.withColumn("_row", F.xxhash64(*raw.columns)).hint("rebalance", "_row").drop("_row")
+
+
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row occurring two or more times in the same monthly file,
     with its number of copies."""
@@ -99,7 +106,7 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """One copy of every distinct row, all columns compared."""
-    return raw.dropDuplicates()
+    return evenly_dealt(raw).dropDuplicates()
 
 
 def late_trips(raw: DataFrame, family: str, pickup: str | None = None) -> DataFrame:
