@@ -33,6 +33,7 @@ from ..operators.conform import trusted_trips
 from ..operators.joins import Dimension
 from ..operators.marts import MARTS
 from ..operators.quality import evaluate
+from ..operators.reports import distinct_rows, evenly_dealt
 from ..schemas import YELLOW
 
 
@@ -190,13 +191,14 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, paths: StreamPaths) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("file_month", month)
-        fresh = rows.dropDuplicates()
+        fresh = distinct_rows(rows)
         if batch_id:
             touched = [r.file_month for r in rows.select("file_month").distinct().collect()]
             stored = spark.read.schema(StructType([*rows.schema, StructField("batch", LongType())])).parquet(paths.output)
             stored = stored.where((F.col("batch") < batch_id) & F.col("file_month").isin(touched))
-            fresh = rows.subtract(stored.select(*rows.columns))
-        fresh.write.mode("overwrite").partitionBy("file_month").parquet(f"{paths.output}/batch={batch_id}")
+            both = rows.withColumn("known", F.lit(False)).unionByName(stored.select(*rows.columns, F.lit(True).alias("known")))
+            fresh = evenly_dealt(both).groupBy(*rows.columns).agg(F.max("known").alias("known")).where("NOT known").drop("known")
+        fresh.hint("rebalance", "file_month").write.mode("overwrite").partitionBy("file_month").parquet(f"{paths.output}/batch={batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), paths.checkpoint)
     return spark.read.parquet(paths.output).drop("batch", "file_month")
