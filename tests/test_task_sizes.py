@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.operators import reports
-from triplake.plans.context import Sources
+from triplake.plans.context import Lake, Sources
+from triplake.plans.publish import load_with_report
 from triplake.streaming import jobs
 
 
@@ -29,6 +30,12 @@ def stored(spark, lake, name):
     return spark.read.parquet(lake.table_path(lake.trusted_db, name))
 
 
+def test_observed_load_brings_months_together(spark, cut):
+    lake = Lake.isolated(spark, "sizes")
+    load_with_report(spark, cut, lake)
+    assert most_files(stored(spark, lake, "yellow_tripdata")) == 1
+
+
 def test_stored_batches_bring_periods_together(spark, cut, tmp_path):
     got = jobs.store_batch(spark, Sources(spark, cut).trusted(), 0, str(tmp_path / "trusted"))
     assert got.count() == Sources(spark, cut).trusted().count()

@@ -55,7 +55,7 @@ def load_with_report(spark: SparkSession, source_dir: str, lake: Lake) -> DataFr
     ensure_layers(own, lake)
     seen = Observation()
     rows = Sources(own, source_dir).trusted().observe(seen, *observed_counts())
-    write_table(own, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode="replace")
+    write_table(own, rows, lake, lake.trusted_db, TRUSTED_TABLE, mode="replace", balanced=True)
     return observed_report(spark, seen.get)
 
 
