@@ -48,3 +48,8 @@ def dealt_out(report):
 
 def test_distinct_rows_are_dealt_out_before_they_are_grouped(spark, cut):
     assert dealt_out(reports.distinct_rows(Sources(spark, cut).family("yellow")))
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_counted(spark, cut):
+    raw = Sources(spark, cut).family("yellow")
+    assert dealt_out(reports.repeated_rows(raw)) and dealt_out(reports.family_volume(raw, "yellow"))

@@ -101,7 +101,7 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row occurring two or more times in the same monthly file,
     with its number of copies."""
     cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    return evenly_dealt(raw).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def schema_rows(df: DataFrame, family: str) -> list[tuple]:
 
 def family_volume(raw: DataFrame, family: str) -> DataFrame:
     """Per period, raw rows and distinct rows (all columns compared)."""
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = evenly_dealt(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.groupBy(period_from_file().alias("partition_dt")).agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     ).select(F.lit(family).alias("family"), "partition_dt", "n_rows", "n_distinct")
