@@ -261,10 +261,7 @@ def stream_incremental_marts(
     each mart; untouched periods are never read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").partitionBy("partition_dt").parquet(f"{trusted_path}/batch={batch_id}")
-        touched = batch.select("partition_dt").distinct()
-        stored = spark.read.parquet(trusted_path).drop("batch").join(touched, "partition_dt", "left_semi")
+        stored = store_batch(spark, batch, batch_id, trusted_path)
         for name, build in MARTS.items():
             (
                 build(stored).write.mode("overwrite")
@@ -272,7 +269,6 @@ def stream_incremental_marts(
                 .partitionBy("partition_dt")
                 .parquet(f"{marts_path}/{name}")
             )
-        batch.unpersist()
 
     rows = trusted_trips(stream, zones, YELLOW)
     run_until_caught_up(rows.writeStream.foreachBatch(write), checkpoint)
