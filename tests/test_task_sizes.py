@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators import reports
 from triplake.plans.context import Lake, Sources
-from triplake.plans.publish import load_with_report
+from triplake.plans.publish import load_with_report, publish_checked_months
 from triplake.streaming import jobs
 
 
@@ -36,6 +36,12 @@ def test_observed_load_brings_months_together(spark, cut):
     assert most_files(stored(spark, lake, "yellow_tripdata")) == 1
 
 
+def test_checked_months_are_brought_together(spark, cut):
+    lake = Lake.isolated(spark, "sizes")
+    publish_checked_months(spark, cut, lake, limit=1000)
+    assert most_files(stored(spark, lake, "yellow_tripdata")) == 1
+
+
 def test_stored_batches_bring_periods_together(spark, cut, tmp_path):
     got = jobs.store_batch(spark, Sources(spark, cut).trusted(), 0, str(tmp_path / "trusted"))
     assert got.count() == Sources(spark, cut).trusted().count()
