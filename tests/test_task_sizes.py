@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triplake.operators import reports
 from triplake.plans.context import Lake, Sources
 from triplake.plans.publish import load_with_report, publish_checked_months
+from triplake.plans.quality import quarantine_anomalies
 from triplake.streaming import jobs
 
 
@@ -42,6 +43,12 @@ def test_checked_months_are_brought_together(spark, cut):
     assert most_files(stored(spark, lake, "yellow_tripdata")) == 1
 
 
+def test_clean_rows_are_brought_together(spark, cut):
+    lake = Lake.isolated(spark, "sizes")
+    quarantine_anomalies(spark, Sources(spark, cut).trusted(), lake)
+    assert most_files(stored(spark, lake, "yellow_tripdata_clean")) == 1
+
+
 def test_stored_batches_bring_periods_together(spark, cut, tmp_path):
     got = jobs.store_batch(spark, Sources(spark, cut).trusted(), 0, str(tmp_path / "trusted"))
     assert got.count() == Sources(spark, cut).trusted().count()

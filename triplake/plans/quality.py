@@ -39,7 +39,7 @@ def quarantine_anomalies(spark: SparkSession, trusted: DataFrame, lake: Lake) ->
     stored quarantine."""
     clean, quarantine = split_anomalies(trusted)
     ensure_layers(spark, lake)
-    write_table(spark, clean, lake, lake.trusted_db, "yellow_tripdata_clean", mode="replace")
+    write_table(spark, clean, lake, lake.trusted_db, "yellow_tripdata_clean", mode="replace", balanced=True)
     q_name = lake.qualified(lake.trusted_db, "yellow_tripdata_quarantine")
     q_path = lake.table_path(lake.trusted_db, "yellow_tripdata_quarantine")
     quarantine.write.mode("overwrite").format("parquet").option("path", q_path).saveAsTable(q_name)
