@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.operators import reports
+from triplake.plans.compaction import month_tasks
 from triplake.plans.context import Lake, Sources
 from triplake.plans.publish import load_with_report, publish_checked_months
 from triplake.plans.quality import quarantine_anomalies
@@ -66,3 +67,8 @@ def test_distinct_rows_are_dealt_out_before_they_are_grouped(spark, cut):
 def test_repeated_rows_are_dealt_out_before_they_are_counted(spark, cut):
     raw = Sources(spark, cut).family("yellow")
     assert dealt_out(reports.repeated_rows(raw)) and dealt_out(reports.family_volume(raw, "yellow"))
+
+
+def test_months_are_rewritten_by_tasks_of_their_own(spark):
+    months = spark.createDataFrame([("2024-02", 3), ("2024-01", 17), ("2024-03", 8)], "partition_dt string, needed long")
+    assert sorted(map(tuple, month_tasks(months).collect())) == [("2024-01", 3, 0), ("2024-02", 1, 3), ("2024-03", 1, 4)]

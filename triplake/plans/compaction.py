@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import TRUSTED_TABLE
@@ -21,6 +21,14 @@ def month_files(table: DataFrame) -> DataFrame:
     return files.groupBy(PARTITION_COLUMN).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"), F.max("n").alias("max_file_rows"))
 
 
+def month_tasks(months: DataFrame) -> DataFrame:
+    """How many tasks write each month (``needed`` full files), and the number of its first:
+    no task has rows of two months, so that none holds more than its files."""
+    tasks = months.select(PARTITION_COLUMN, F.ceil(F.col("needed") / FILES_PER_TASK).alias("tasks"))
+    earlier = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    return tasks.withColumn("first", F.coalesce(F.sum("tasks").over(earlier), F.lit(0)))
+
+
 def compact_trusted(spark: SparkSession, lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrites the months whose files are too many or too large; returns each month's rows,
     its files before and after, and the rows of its largest file afterwards.
@@ -35,12 +43,12 @@ def compact_trusted(spark: SparkSession, lake: Lake, rows_per_file: int = ROWS_P
     uneven = before.where((F.col("max_file_rows") > rows_per_file) | (F.col("n_files") >= 2 * F.col("needed")))
     months = [r[0] for r in uneven.select(PARTITION_COLUMN).collect()]
     if months:
-        tasks = uneven.select(PARTITION_COLUMN, F.ceil(F.col("needed") / FILES_PER_TASK).alias("tasks"))
+        tasks = month_tasks(uneven)
         stored = spark.table(name).where(F.col(PARTITION_COLUMN).isin(months))
         columns = stored.columns
-        part = F.pmod(F.xxhash64(*columns), F.col("tasks"))
+        task = (F.col("first") + F.pmod(F.xxhash64(*columns), F.col("tasks"))).cast("int")
         total = int(tasks.agg(F.sum("tasks")).first()[0])
-        rows = stored.join(tasks, PARTITION_COLUMN).repartition(total, PARTITION_COLUMN, part).select(*columns).checkpoint()
+        rows = stored.join(tasks, PARTITION_COLUMN).repartitionById(total, task).select(*columns).checkpoint()
         setting = "spark.sql.files.maxRecordsPerFile"
         held = spark.conf.get(setting)
         spark.conf.set(setting, rows_per_file)
