@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from triplake.llm import phrases
@@ -55,3 +57,16 @@ def test_nothing_frequent_gives_no_rows(spark, no_docs, text):
     docs = no_docs.selectExpr("text", "shape AS lang")
     docs = docs.union(spark.createDataFrame([(text, None)], "text string, lang string")) if text else docs
     assert phrases.collocations(docs).count() == 0
+
+
+def test_a_phrase_met_by_many_tasks_is_handed_on_once():
+    everything = [np.full(8, 255, np.uint8)] * phrases.COUNTED
+    batches = [pa.record_batch([["en"], [f"once in a blue moon it was. {i}"], [40 - i]], names=["lang", "text", "place"]) for i in range(30)]
+    tallies = pa.Table.from_batches(phrases.count_edges(iter(batches), everything, buckets=1))
+    assert tallies.num_rows == len(batches)
+    counted = phrases.add_edges(tallies).to_pylist()
+    shared = [r for r in counted if r["n"] == len(batches)]
+    assert len(shared) == 7 and {r["place"] for r in shared} == {11}
+    asked = pa.record_batch([["en"], ["once in a blue moon it was. 29"], [[r["name"] for r in shared]]], names=["lang", "text", "names"])
+    written = [r["phrase"] for b in phrases.write_out(iter([asked]), everything) for r in b.to_pylist()]
+    assert sorted(written) == ["a blue moon it was", "blue moon it was", "in a blue moon it", "it was", "moon it was", "once in a blue moon", "was"]
