@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triplake.llm import archive, bpe, chat, fingerprints, jaccard, language_model, neighbours, packing, personal, toxicity
+from triplake.llm.text import set_fingerprint, shingle_sets
 from triplake.llm.vocabulary import ByteLevelEncoder, packed_ids, tokenizer_file
 
 
@@ -258,3 +259,14 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
 def test_folds_follow_the_id(spark):
     got = spark.range(50).select(F.col("id").alias("doc_id")).select("doc_id", toxicity.in_fold(4, 2).alias("f")).collect()
     assert all(r.f == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in got)
+
+
+def test_documents_are_placed_by_pivots_that_a_cell_lists_once():
+    # made-up texts: two pivots, a text near the first, and the second itself, split over batches
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    texts = [first, second, first + " more", second]
+    shapes = [set_fingerprint(s) for s in shingle_sets([t.encode() for t in texts])]
+    rows = pa.record_batch([["c"] * 4, shapes, texts, [True, True, False, False]], names=["cell", "shape", "text", "is_pivot"])
+    placed = [r for b in jaccard.assign_cells(iter([rows[:1], rows[1:3], rows[3:]]), 80) for r in b.to_pylist()]
+    assert [(r["shape"], r["pivot"], r["near"]) for r in placed] == [(shapes[2], shapes[0], True), (shapes[3], shapes[1], True)]
+    assert placed[0]["cell"] == f"c/{shapes[0]}"

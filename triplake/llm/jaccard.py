@@ -225,9 +225,9 @@ ASSIGN_SCHEMA = "parent string, cell string, shape long, distance double, pivot
 
 
 def assign_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Each document's own Voronoi cell and those its window reaches (columns cell,
-    shape, text, pivots)."""
-    radius, pivots = 1 - percent / 100, {}
+    """Each document's own Voronoi cell and those its window reaches, for a partition
+    sorted by cell, its pivots first (columns cell, shape, text, is_pivot)."""
+    radius, cell, pivots = 1 - percent / 100, None, {}
     for batch in batches:
         cells, shapes, texts, chosen = (batch.column(i).to_pylist() for i in range(4))
         out = []
@@ -235,14 +235,17 @@ def assign_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             for i, members in enumerate(shingle_sets(raws), first):
                 if not len(members) or set_fingerprint(members) != shapes[i]:
                     continue
-                if cells[i] not in pivots:
-                    pivots = {cells[i]: shingle_sets([p.encode("utf-8", "surrogatepass") for p in chosen[i]])}
+                if cells[i] != cell:
+                    cell, pivots = cells[i], {}
+                if chosen[i]:
+                    pivots[shapes[i]] = members
+                    continue
                 measured = []
-                for p in pivots[cells[i]]:
+                for shape, p in pivots.items():
                     at = np.minimum(np.searchsorted(p, members), len(p) - 1)
                     shared = int((p[at] == members).sum())
                     union = len(p) + len(members) - shared
-                    measured.append((1 - shared / union, 100 * shared >= percent * union, set_fingerprint(p)))
+                    measured.append((1 - shared / union, 100 * shared >= percent * union, shape))
                 reach = min(measured)[0] + 2 * radius + 1e-9
                 out += [(cells[i], f"{cells[i]}/{p}", shapes[i], d, p, near) for d, near, p in measured if d <= reach]
         columns = list(zip(*out)) or [[]] * 6
@@ -271,6 +274,7 @@ def divide_cells(texts: DataFrame, cells: DataFrame, work: Workspace, percent: i
     """Divides cells (cell, shape) of more than ``most`` documents; ``texts`` has each
     shape's text. Returns tables of cells small enough to compare, and of links."""
     done, links = [], []
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
         large = sizes.where(F.col("size") > most)
@@ -278,11 +282,15 @@ def divide_cells(texts: DataFrame, cells: DataFrame, work: Workspace, percent: i
         large = work.keep(large, "large")
         if large.isEmpty():
             return done, links
-        cells = cells.join(large.select("cell"), "cell")
+        # each task gets about ``most`` documents of a cell, and the cell's pivots once
+        cells = cells.join(large.select("cell", F.ceil(F.col("size") / most).cast("int").alias("shares")), "cell")
         slot = F.pmod(F.xxhash64("shape", "cell"), F.lit(PIVOTS_PER_CELL))
-        chosen = cells.groupBy("cell", slot.alias("slot")).agg(F.min("shape").alias("shape"))
-        pivots = chosen.join(texts, "shape").groupBy("cell").agg(F.collect_list("text").alias("pivots"))
-        placed = cells.join(texts, "shape").join(pivots, "cell").select("cell", "shape", "text", "pivots")
+        pivots = cells.groupBy("cell", "shares", slot.alias("slot")).agg(F.min("shape").alias("shape"))
+        pivots = pivots.select("cell", "shape", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(True).alias("is_pivot"))
+        share = F.pmod(F.xxhash64("shape"), F.col("shares")).cast("int")
+        placed = cells.select("cell", "shape", share.alias("share"), F.lit(False).alias("is_pivot")).union(pivots).join(texts, "shape")
+        placed = placed.repartition(parts, "cell", "share").sortWithinPartitions("cell", "share", F.desc("is_pivot"))
+        placed = placed.select("cell", "shape", "text", "is_pivot")
         placed = work.keep(placed.mapInArrow(lambda b: assign_cells(b, percent), ASSIGN_SCHEMA), "placed")
         links.append(placed.where("near and shape <> pivot").select(F.col("pivot").alias("a"), F.col("shape").alias("b")))
         # a document near its pivot is needed only where one beyond the distance may be near it
