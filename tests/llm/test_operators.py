@@ -270,3 +270,13 @@ def test_documents_are_placed_by_pivots_that_a_cell_lists_once():
     placed = [r for b in jaccard.assign_cells(iter([rows[:1], rows[1:3], rows[3:]]), 80) for r in b.to_pylist()]
     assert [(r["shape"], r["pivot"], r["near"]) for r in placed] == [(shapes[2], shapes[0], True), (shapes[3], shapes[1], True)]
     assert placed[0]["cell"] == f"c/{shapes[0]}"
+
+
+def test_links_of_a_cell_do_not_depend_on_how_many_shingles_are_sorted_at_once(monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    texts = [" ".join(base[: rng.randrange(60, 81)]) for _ in range(12)] + ["other words", "and more of them than five"]
+    sets = shingle_sets([t.encode() for t in dict.fromkeys(texts)])
+    whole = jaccard.link_cell(np.arange(len(sets)), sets, 80)
+    monkeypatch.setattr(jaccard, "SORTED_AT_ONCE", 16)
+    assert whole and jaccard.link_cell(np.arange(len(sets)), sets, 80) == whole

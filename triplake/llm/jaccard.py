@@ -49,6 +49,10 @@ CELL_DOCUMENTS = 1000
 PIVOTS_PER_CELL = 8
 SHINGLES_AT_ONCE = 4096
 
+# Shingles of a cell's documents that are sorted at a time, and rows unpacked at a time.
+SORTED_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 500
+
 # Documents looked at to learn which shingles are common. This only orders the
 # pivots: the result is the same whatever is learnt.
 ORDER_SAMPLE = 4096
@@ -123,6 +127,13 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(regions), pa.array(np.concatenate([np.empty(0, np.int64), *members]))], names=["region", "shape"])
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def spanning_links(shapes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links enough to connect what ``near(i, others)`` links, found breadth first."""
     links, waiting, queue = [], np.arange(len(shapes)), []
@@ -170,24 +181,35 @@ def tie_regions(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
-def link_cell(shapes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect every pair of the cell within the distance."""
-    if len(shapes) < 2:
-        return []
-    sizes = np.array([len(s) for s in sets])
+def count_shared(shared: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Adds to ``shared`` how many shingles each two sets have in common."""
     _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, common = np.repeat(np.arange(len(sets)), sizes), counts[shingle] > 1
+    owner, common = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), counts[shingle] > 1
     number = np.cumsum(counts > 1) - 1
     owner, shingle = owner[common], number[shingle[common]]
     order = np.argsort(shingle, kind="stable")
     owner, shingle = owner[order], shingle[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, number[-1] + 1, SHINGLES_AT_ONCE):
+    kinds = int((counts > 1).sum())
+    for first in range(0, kinds, SHINGLES_AT_ONCE):
         a, b = np.searchsorted(shingle, (first, first + SHINGLES_AT_ONCE))
-        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, number[-1] + 1 - first)), np.float32)
+        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, kinds - first)), np.float32)
         has[owner[a:b], shingle[a:b] - first] = 1
         shared += has @ has.T
 
+
+def link_cell(shapes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect every pair of the cell within the distance."""
+    if len(shapes) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    # hashes are spread evenly, so equal ranges of them hold about as many shingles each
+    ranges = int(sizes.sum()) // SORTED_AT_ONCE + 1
+    starts = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+    cuts = [np.append(np.searchsorted(s, starts), len(s)) for s in sets]
+    for i in range(ranges):
+        count_shared(shared, [s[c[i] : c[i + 1]] for s, c in zip(sets, cuts)])
+
     def near(i: int, others: np.ndarray) -> np.ndarray:
         both = shared[i, others].astype(np.int64)
         return 100 * both >= percent * (sizes[i] + sizes[others] - both)
@@ -199,7 +221,7 @@ def link_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
     """Links of all cells of a partition sorted by cell (columns cell, shape, text)."""
 
     def rows():
-        for batch in batches:
+        for batch in in_slices(batches):
             shapes, texts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             cells = batch.column(0).to_pylist()
             for first, raws in blocks(texts):
@@ -228,7 +250,7 @@ def assign_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     """Each document's own Voronoi cell and those its window reaches, for a partition
     sorted by cell, its pivots first (columns cell, shape, text, is_pivot)."""
     radius, cell, pivots = 1 - percent / 100, None, {}
-    for batch in batches:
+    for batch in in_slices(batches):
         cells, shapes, texts, chosen = (batch.column(i).to_pylist() for i in range(4))
         out = []
         for first, raws in blocks(texts):
