@@ -59,6 +59,33 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs, cell):
     assert sorted(map(tuple, got)) == classes_by_force(rows)
 
 
+def test_only_texts_with_near_ones_are_moved(spark, monkeypatch):
+    """Texts without a neighbour stay where they are, and only large neighbourhoods are divided."""
+    alone = [(i, " ".join(f"d{i}w{j}" for j in range(30))) for i in range(100, 160)]
+    pair = [(i, " ".join([*(f"p{j}" for j in range(60)), f"end{i}"])) for i in range(2)]
+    group = [(i, " ".join([*(f"g{j}" for j in range(60)), f"end{i}"])) for i in range(10, 20)]
+    docs = spark.createDataFrame(alone + pair + group, "doc_id long, text string")
+    divide, seen = jaccard.divide_cells, []
+    monkeypatch.setattr(jaccard, "divide_cells", lambda texts, *rest: seen.append(texts.count()) or divide(texts, *rest))
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicate_classes(docs, cell_documents=5).collect()}
+    assert seen == [len(group)]
+    assert got == {i: i for i, _ in alone} | {0: 0, 1: 0} | {i: 10 for i, _ in group}
+    members = spark.createDataFrame([(0, 7, "c")], "doc_id long, shape long, cell string")
+    moved = jaccard.texts_of(docs, members)
+    assert [tuple(r) for r in moved.collect()] == [("c", 7, pair[0][1])]
+
+
+def test_profiles_tell_long_texts_apart():
+    """Unrelated long texts are not tied; near ones are, also across profile lengths."""
+    rng = np.random.default_rng(0)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, np.uint64)) for n in (30_000, 33_000, 40_000, 4_100, 300)]
+    sets += [sets[0][600:], sets[3][:4_000], sets[4][5:]]
+    profiles = [jaccard.profile_of(s) for s in sets]
+    assert len(profiles[3]) > len(profiles[6])
+    ties = jaccard.tie_profiles(np.arange(len(sets)), np.array([len(s) for s in sets]), profiles, 80)
+    assert sorted(ties) == [(0, 5), (3, 6), (4, 7)]
+
+
 def test_packing_places_every_id_once(odd_docs):
     library = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
     docs = odd_docs.dropDuplicates(["doc_id"]).where("doc_id is not null")

@@ -10,7 +10,8 @@ five-word shingles, that is when their Jaccard distance is at most
    order. Each document therefore joins the regions of just those pivots, known
    common shingles last.
 2. Within a region, a document is placed by its *profile*: how much of it lies in each
-   of 256 fixed pivot sets that divide all shingles. By the triangle inequality two
+   of 256 fixed pivot sets that divide all shingles, or of more and smaller ones if the
+   document is long: large counts of unrelated texts are much alike. By the triangle inequality two
    profiles can differ no more than the documents do, so most documents that share
    only a passage are told apart without their texts. The rest form neighbourhoods.
    A large neighbourhood is divided by document pivots into Voronoi cells; a document
@@ -34,11 +35,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .membership import is_member, share_members
 from .storage import Workspace
 from .text import blocks, mix64, set_fingerprint, shingle_sets
 
@@ -57,7 +60,13 @@ ROWS_AT_ONCE = 500
 # pivots: the result is the same whatever is learnt.
 ORDER_SAMPLE = 4096
 
+# Sets that divide all shingles, at least; a longer document has more, so that each
+# holds no more than this many of its shingles on average.
 PIVOT_SETS = 256
+SHINGLES_PER_SET = 16
+
+# Size of the table of ids whose texts are compared (a power of two, in bits).
+MEMBER_BITS = 26
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, shape long, profile binary, bucket int, payload binary"
 
@@ -66,6 +75,15 @@ def prefix_length(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
+def profile_of(members: np.ndarray) -> bytes:
+    """How many shingles lie in each pivot set, 255 at most."""
+    sets = PIVOT_SETS
+    while len(members) > SHINGLES_PER_SET * sets:
+        sets *= 2
+    counts = np.bincount((members & np.uint64(sets - 1)).astype(np.int64), minlength=sets)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def sketch(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int, percent: int) -> Iterator[pa.RecordBatch]:
     """A row per document with its set size, shape (set fingerprint) and profile, and
     each batch's region entries (pivot, shape), packed by bucket."""
@@ -81,8 +99,7 @@ def sketch(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int,
                     rows.append((ids[i], 0, None, None, None, None))
                     continue
                 shape = set_fingerprint(members)
-                profile = np.bincount((members & np.uint64(PIVOT_SETS - 1)).astype(np.int64), minlength=PIVOT_SETS)
-                rows.append((ids[i], n, shape, np.minimum(profile, 255).astype(np.uint8).tobytes(), None, None))
+                rows.append((ids[i], n, shape, profile_of(members), None, None))
                 if shape not in entries:
                     if len(common):
                         at = np.minimum(np.searchsorted(common, members), len(common) - 1)
@@ -149,11 +166,28 @@ def spanning_links(shapes: np.ndarray, near: Callable[[int, np.ndarray], np.ndar
     return links
 
 
-def tie_profiles(shapes: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Ties that connect all members of a region whose profiles leave room for a link."""
+def folded(profiles: list[bytes], sets: int) -> np.ndarray:
+    """Profiles as they are with fewer, larger pivot sets."""
+    if all(len(p) == sets for p in profiles):
+        return np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, sets).astype(np.int16)
+    rows = [np.minimum(np.frombuffer(p, np.uint8).reshape(-1, sets).sum(axis=0), 255) for p in profiles]
+    return np.array(rows, np.int16)
+
+
+def tie_profiles(shapes: np.ndarray, sizes: np.ndarray, profiles: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Ties that connect all members of a region whose profiles leave room for a link. Two
+    profiles are compared by the sets of the shorter one."""
+    lengths = np.array([len(p) for p in profiles])
+    counts, row = {}, {}
+    for sets in sorted(set(lengths.tolist())):
+        longer = np.flatnonzero(lengths >= sets)
+        counts[sets], row[sets] = folded([profiles[i] for i in longer], sets), np.cumsum(lengths >= sets) - 1
 
     def close(i: int, others: np.ndarray) -> np.ndarray:
-        apart = np.abs(profiles[others] - profiles[i]).sum(axis=1)
+        apart, shorter = np.zeros(len(others), np.int64), np.minimum(lengths[others], lengths[i])
+        for sets in set(shorter.tolist()):
+            at = np.flatnonzero(shorter == sets)
+            apart[at] = np.abs(counts[sets][row[sets][others[at]]] - counts[sets][row[sets][i]]).sum(axis=1)
         return (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])
 
     return spanning_links(shapes, close)
@@ -167,8 +201,7 @@ def tie_regions(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     def close_region():
         if len(held) > 1:
             shapes, sizes, profiles = zip(*held)
-            counts = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PIVOT_SETS).astype(np.int32)
-            ties.update(tie_profiles(np.array(shapes), np.array(sizes), counts, percent))
+            ties.update(tie_profiles(np.array(shapes), np.array(sizes), profiles, percent))
 
     for batch in batches:
         for key, *member in zip(*(batch.column(i).to_pylist() for i in range(4))):
@@ -330,6 +363,19 @@ def divide_cells(texts: DataFrame, cells: DataFrame, work: Workspace, percent: i
         cells = work.keep(cells, "cells")
 
 
+def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of ``members`` (doc_id, shape, cell), as (cell, shape, text). Most documents
+    have no neighbour, so their texts are left out before the join."""
+    tag = F.xxhash64("doc_id")
+    asked = share_members(members.select(tag.alias("tag")), MEMBER_BITS)
+
+    @F.pandas_udf("boolean")
+    def may_be_asked(tags: pd.Series) -> pd.Series:
+        return pd.Series(is_member(asked.value, tags.to_numpy().view(np.uint64)))
+
+    return docs.where(may_be_asked(tag)).join(members, "doc_id").select("cell", "shape", "text")
+
+
 def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
     """``docs`` (doc_id, text) to (doc_id, n_shingles, component_id): a row per
     document with the smallest doc_id that links reach from it."""
@@ -353,17 +399,20 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, cell_documen
 
     first = rows.where("shape is not null").groupBy("shape").agg(F.min("doc_id").alias("doc_id"))
     members = near.join(first, near["node"] == first["shape"]).select("doc_id", "shape", F.col("root").cast("string").alias("cell"))
-    largest = near.groupBy("root").count().agg(F.max("count")).first()[0] or 0
-    texts = docs.join(members, "doc_id").select("cell", "shape", "text")
+    texts = texts_of(docs, work.keep(members, "members"))
+    large = near.groupBy(F.col("root").cast("string").alias("cell")).count().where(F.col("count") > cell_documents)
+    large = work.keep(large.select("cell"), "large-neighbourhoods")
     links = []
-    if largest > cell_documents:
+    if not large.isEmpty():
         texts = work.keep(texts, "texts")
-        plain = texts.select("shape", "text")
-        done, links = divide_cells(plain, texts.select("cell", "shape"), work, percent, cell_documents)
+        divided = work.keep(texts.join(large, "cell", "left_semi"), "divided")
+        plain = divided.select("shape", "text")
+        done, links = divide_cells(plain, divided.select("cell", "shape"), work, percent, cell_documents)
         cells = done[0]
         for more in done[1:]:
             cells = cells.union(more)
-        texts = cells.join(plain, "shape").select("cell", "shape", "text")
+        # the texts of smaller neighbourhoods need no second join
+        texts = texts.join(large, "cell", "left_anti").union(cells.join(plain, "shape").select("cell", "shape", "text"))
     inside = texts.repartition(parts, "cell").sortWithinPartitions("cell")
     found = inside.mapInArrow(lambda b: link_cells(b, percent), "a long, b long")
     for more in links:
